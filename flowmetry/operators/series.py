@@ -156,7 +156,7 @@ def counter_increase(cleaned: DataFrame, period_seconds: int) -> DataFrame:
                       (F.col("increase") / F.lit(float(period_seconds))).alias("rate"))
 
 
-def trailing(cleaned: DataFrame, range_seconds: int) -> DataFrame:
+def trailing(cleaned: DataFrame, range_seconds: int, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per sample, over the series' samples in ``(t - r, t]``: increase, rate (counters) and mean.
 
     Samples are cut into chunks of at least four ranges; the samples within one
@@ -167,7 +167,7 @@ def trailing(cleaned: DataFrame, range_seconds: int) -> DataFrame:
     chunk_s = ((chunk_s + DAY_SECONDS - 1) // DAY_SECONDS) * DAY_SECONDS
     r_us = range_seconds * 1_000_000
     base = with_contributions(cleaned).select(
-        "series_key", "metric", "ts", "value", "contribution",
+        "series_key", "metric", *keep, "ts", "value", "contribution",
         time_chunk(F.col("ts"), chunk_s).alias("own"))
     next_start = (F.col("own") + 1) * F.lit(chunk_s * 1_000_000)
     in_halo = F.unix_micros("ts") > next_start - F.lit(r_us)
@@ -176,13 +176,13 @@ def trailing(cleaned: DataFrame, range_seconds: int) -> DataFrame:
     w = (Window.partitionBy("series_key", "win_chunk").orderBy(F.unix_micros("ts"))
          .rangeBetween(-(r_us - 1), 0))
     win = copies.select(
-        "series_key", "metric", "ts", "own", "win_chunk",
+        "series_key", "metric", *keep, "ts", "own", "win_chunk",
         F.avg("value").over(w).alias("avg"),
         F.coalesce(F.sum("contribution").over(w), F.lit(0.0)).alias("__sum"),
         F.coalesce(F.first("contribution").over(w), F.lit(0.0)).alias("__first"))
     kept = win.where(F.col("own") == F.col("win_chunk"))
     increase = F.when(is_counter(), F.col("__sum") - F.col("__first"))
-    return kept.select("series_key", "ts", increase.alias("increase"),
+    return kept.select("series_key", *keep, "ts", increase.alias("increase"),
                        (increase / F.lit(float(range_seconds))).alias("rate"), "avg")
 
 
