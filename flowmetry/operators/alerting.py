@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowmetry.operators import series as S
-from flowmetry.operators.joins import broadcast_if_small
 from flowmetry.operators.ordered import DAY_SECONDS, time_chunk, with_previous, with_running_max
+from flowmetry.session import ensure_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -60,9 +60,16 @@ def breach_condition(comparison: str, threshold: float):
 
 
 def series_steps(with_prev: DataFrame) -> DataFrame:
-    """Scrape step of each series: its smallest gap between consecutive samples."""
+    """Scrape step of each series (its smallest gap between consecutive samples), per (series, chunk).
+
+    The minimum is taken per chunk where the rows already sit, combined per
+    series on the small per-chunk table, and handed back per chunk, so the
+    sample rows never move for it.
+    """
     gap = F.unix_micros("ts") - F.unix_micros("prev_ts")
-    return with_prev.groupBy("series_key").agg(F.min(gap).alias("step_us"))
+    per_chunk = with_prev.groupBy("series_key", S.CHUNK).agg(F.min(gap).alias("chunk_step"))
+    per_series = per_chunk.groupBy("series_key").agg(F.min("chunk_step").alias("step_us"))
+    return per_chunk.join(per_series, "series_key").select("series_key", S.CHUNK, "step_us")
 
 
 def sustained_breaches(cleaned: DataFrame, comparison: str, threshold: float, hold_seconds: int,
@@ -71,13 +78,12 @@ def sustained_breaches(cleaned: DataFrame, comparison: str, threshold: float, ho
 
     ``step_seconds`` fixes the allowed gap; by default each series uses its
     own scrape step.  Output: series_key, metric, labels, ts, value, state,
-    run_start (null when ok), chunk.
+    run_start (null when ok), chunk, prev_ts.
     """
     prev = with_previous(cleaned.withColumn("breach", breach_condition(comparison, threshold)),
                          ["series_key"], "ts", ["ts", "breach"], S.CHUNK)
     if step_seconds is None:
-        steps = broadcast_if_small(series_steps(prev))
-        prev = prev.join(steps, "series_key", "left")
+        prev = prev.join(series_steps(prev), ["series_key", S.CHUNK], "left")
     else:
         prev = prev.withColumn("step_us", F.lit(step_seconds * 1_000_000))
     gap = F.unix_micros("ts") - F.unix_micros("prev_ts")
@@ -91,10 +97,31 @@ def sustained_breaches(cleaned: DataFrame, comparison: str, threshold: float, ho
                        run_start.alias("run_start"), S.CHUNK, "prev_ts")
 
 
-def rule_breaches(samples: DataFrame, rule: Rule) -> DataFrame:
-    """Sustained-breach states of every series a rule selects."""
-    cleaned = S.clean(S.pick(samples, rule.metric, rule.equal, rule.regex))
-    return sustained_breaches(cleaned, rule.comparison, rule.threshold, rule.hold_seconds)
+def clean_for(samples: DataFrame, rules: list) -> DataFrame:
+    """Clean the samples of every metric the rules read, once, and cut the lineage there.
+
+    The result is written to the checkpoint folder, so each rule filters the
+    cleaned rows instead of re-shuffling the raw samples, and an executor
+    loss recomputes nothing before this point.
+    """
+    ensure_checkpoint_dir(samples.sparkSession)
+    metrics = sorted({r.metric for r in rules})
+    return S.clean(S.pick(samples, metrics)).checkpoint(eager=True)
+
+
+def select_rule(cleaned: DataFrame, rule) -> DataFrame:
+    """The cleaned series one rule watches."""
+    out = cleaned.where(F.col("metric") == rule.metric)
+    if rule.equal or rule.regex:
+        out = out.where(S.match_labels(rule.equal, rule.regex))
+    return out
+
+
+def rule_breaches(samples: DataFrame, rule: Rule, cleaned: DataFrame | None = None) -> DataFrame:
+    """Sustained-breach states of every series a rule selects (from ``cleaned`` when given)."""
+    source = select_rule(cleaned, rule) if cleaned is not None else S.clean(
+        S.pick(samples, rule.metric, rule.equal, rule.regex))
+    return sustained_breaches(source, rule.comparison, rule.threshold, rule.hold_seconds)
 
 
 def firing_episodes(breaches: DataFrame, severity: str) -> DataFrame:
@@ -109,9 +136,10 @@ def firing_episodes(breaches: DataFrame, severity: str) -> DataFrame:
 
 def rule_episodes(samples: DataFrame, rules: list[Rule]) -> DataFrame:
     """Firing episodes of several rules, with the rule name."""
+    cleaned = clean_for(samples, rules) if len(rules) > 1 else None
     out = None
     for rule in rules:
-        ep = firing_episodes(rule_breaches(samples, rule), rule.severity).withColumn("rule", F.lit(rule.name))
+        ep = firing_episodes(rule_breaches(samples, rule, cleaned), rule.severity).withColumn("rule", F.lit(rule.name))
         out = ep if out is None else out.unionByName(ep)
     return out
 
@@ -151,13 +179,14 @@ def route(episodes: DataFrame, routing: list[tuple[str, str, list[str]]] = ROUTI
 
 
 def firing_samples(samples: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Firing samples of several rules: policy (rule name), ts, series_key."""
+    """Firing samples of several rules: policy (rule name), ts, series_key; written once to the checkpoint folder."""
+    cleaned = clean_for(samples, rules)
     out = None
     for rule in rules:
-        fs = (rule_breaches(samples, rule).where(F.col("state") == "firing")
+        fs = (rule_breaches(samples, rule, cleaned).where(F.col("state") == "firing")
               .select(F.lit(rule.name).alias("policy"), "ts", "series_key"))
         out = fs if out is None else out.unionByName(fs)
-    return out
+    return out.checkpoint(eager=True)
 
 
 THROTTLE_SCHEMA = T.StructType([
@@ -220,9 +249,10 @@ def policy_state(samples: DataFrame, conditions: list[Rule], period_seconds: int
 
     Buckets are those in which the condition's series have samples.
     """
+    cleaned = clean_for(samples, conditions)
     out = None
     for rule in conditions:
-        b = rule_breaches(samples, rule)
+        b = rule_breaches(samples, rule, cleaned)
         per = (b.groupBy(S.bucket_start(F.col("ts"), period_seconds).alias("bucket_start"))
                .agg(F.countDistinct(F.when(F.col("state") == "firing", F.col("series_key"))).alias("firing_series"))
                .select("bucket_start", F.lit(rule.name).alias("condition"), "firing_series",

@@ -71,9 +71,9 @@ RULE_SET = [
 ]
 
 
-def rule_input(samples: DataFrame, rule: ExprRule) -> DataFrame:
+def rule_input(cleaned_all: DataFrame, rule: ExprRule) -> DataFrame:
     """The series a rule compares: (series_key, metric, labels, ts, value, chunk)."""
-    cleaned = S.clean(S.pick(samples, rule.metric, rule.equal, rule.regex))
+    cleaned = A.select_rule(cleaned_all, rule)
     if rule.transform == "value":
         series = cleaned
     else:
@@ -97,9 +97,10 @@ def rule_input(samples: DataFrame, rule: ExprRule) -> DataFrame:
 
 def evaluate(samples: DataFrame, rules: list[ExprRule]) -> DataFrame:
     """Firing episodes of every rule: rule, severity, series_key, since, until."""
+    cleaned = A.clean_for(samples, rules)
     out = None
     for rule in rules:
-        series = rule_input(samples, rule).where(F.col("value").isNotNull())
+        series = rule_input(cleaned, rule).where(F.col("value").isNotNull())
         step = rule.step_seconds if rule.reduce else None
         breaches = A.sustained_breaches(series, rule.comparison, rule.threshold, rule.hold_seconds, step)
         ep = A.firing_episodes(breaches, rule.severity).select(
