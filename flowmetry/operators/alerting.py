@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,21 +80,29 @@ def sustained_breaches(cleaned: DataFrame, comparison: str, threshold: float, ho
     own scrape step.  Output: series_key, metric, labels, ts, value, state,
     run_start (null when ok), chunk, prev_ts.
     """
-    prev = with_previous(cleaned.withColumn("breach", breach_condition(comparison, threshold)),
+    fixed = F.lit(None).cast("long") if step_seconds is None else F.lit(step_seconds * 1_000_000)
+    return breach_runs(cleaned, breach_condition(comparison, threshold), F.lit(hold_seconds * 1_000_000), fixed)
+
+
+def breach_runs(cleaned: DataFrame, breach: Column, hold_us: Column, fixed_step_us: Column,
+                extra: tuple[str, ...] = ()) -> DataFrame:
+    """Sustained-breach states with the breach test, hold and step given as (per-row) columns.
+
+    Rows whose fixed step is null use their series' own scrape step.
+    """
+    prev = with_previous(cleaned.withColumns({"breach": breach, "hold_us": hold_us, "fixed_step_us": fixed_step_us}),
                          ["series_key"], "ts", ["ts", "breach"], S.CHUNK)
-    if step_seconds is None:
-        prev = prev.join(series_steps(prev), ["series_key", S.CHUNK], "left")
-    else:
-        prev = prev.withColumn("step_us", F.lit(step_seconds * 1_000_000))
+    prev = prev.join(series_steps(prev), ["series_key", S.CHUNK], "left")
+    step = F.coalesce(F.col("fixed_step_us"), F.col("step_us"))
     gap = F.unix_micros("ts") - F.unix_micros("prev_ts")
-    starts = F.col("breach") & (F.col("prev_ts").isNull() | ~F.col("prev_breach") | (gap > F.col("step_us")))
+    starts = F.col("breach") & (F.col("prev_ts").isNull() | ~F.col("prev_breach") | (gap > step))
     marked = prev.withColumn("start_ts", F.when(starts, F.col("ts")))
     runs = with_running_max(marked, ["series_key"], "ts", "start_ts", S.CHUNK, "last_start")
     run_start = F.when(F.col("breach"), F.col("last_start"))
-    held = F.unix_micros("ts") - F.unix_micros(run_start) >= F.lit(hold_seconds * 1_000_000)
+    held = F.unix_micros("ts") - F.unix_micros(run_start) >= F.col("hold_us")
     state = F.when(~F.col("breach"), "ok").when(held, "firing").otherwise("pending")
     return runs.select("series_key", "metric", "labels", "ts", "value", state.alias("state"),
-                       run_start.alias("run_start"), S.CHUNK, "prev_ts")
+                       run_start.alias("run_start"), S.CHUNK, "prev_ts", *extra)
 
 
 def clean_for(samples: DataFrame, rules: list) -> DataFrame:

@@ -95,15 +95,33 @@ def rule_input(cleaned_all: DataFrame, rule: ExprRule) -> DataFrame:
         "ts", "value", time_chunk(F.col("ts")).alias(S.CHUNK))
 
 
+SEP = "\u0001"
+
+
 def evaluate(samples: DataFrame, rules: list[ExprRule]) -> DataFrame:
-    """Firing episodes of every rule: rule, severity, series_key, since, until."""
+    """Firing episodes of every rule: rule, severity, series_key, since, until.
+
+    All rules run as one plan: each rule's input rows are tagged with the rule
+    and its threshold, comparison, hold and step, and the sustained-breach
+    scan is keyed by (rule, series), so the rule set costs one set of shuffles
+    rather than one per rule.
+    """
     cleaned = A.clean_for(samples, rules)
-    out = None
+    tagged = None
     for rule in rules:
         series = rule_input(cleaned, rule).where(F.col("value").isNotNull())
-        step = rule.step_seconds if rule.reduce else None
-        breaches = A.sustained_breaches(series, rule.comparison, rule.threshold, rule.hold_seconds, step)
-        ep = A.firing_episodes(breaches, rule.severity).select(
-            F.lit(rule.name).alias("rule"), "severity", "series_key", "since", "until")
-        out = ep if out is None else out.unionByName(ep)
-    return out
+        part = series.select(
+            F.concat(F.lit(rule.name + SEP), F.col("series_key")).alias("series_key"), "metric", "labels", "ts",
+            "value", S.CHUNK, F.lit(rule.name).alias("rule"), F.lit(rule.severity).alias("severity"),
+            F.lit(rule.comparison).alias("cmp"), F.lit(rule.threshold).alias("thr"),
+            F.lit(rule.hold_seconds * 1_000_000).cast("long").alias("hold"),
+            (F.lit(rule.step_seconds * 1_000_000) if rule.reduce else F.lit(None)).cast("long").alias("fixed"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    breach = F.when(F.col("cmp") == ">", F.col("value") > F.col("thr")).otherwise(F.col("value") < F.col("thr"))
+    runs = A.breach_runs(tagged, breach, F.col("hold"), F.col("fixed"), extra=("rule", "severity"))
+    episodes = (runs.where(F.col("state") == "firing")
+                .groupBy("series_key", "run_start")
+                .agg(F.first("rule").alias("rule"), F.first("severity").alias("severity"),
+                     F.min("ts").alias("since"), F.max("ts").alias("until")))
+    return episodes.select("rule", "severity", F.substring_index("series_key", SEP, -1).alias("series_key"),
+                           "since", "until")
