@@ -18,6 +18,7 @@ from flowmetry.operators import rules as RU
 from flowmetry.operators import run_stats as RS
 from flowmetry.operators import series as S
 from flowmetry.operators.quantiles import exact_percentile
+from flowmetry.session import ensure_checkpoint_dir
 from flowmetry.sources.tables import read_table
 
 PANEL_COLUMNS = ["panel", "bucket_start", "group_value", "value"]
@@ -27,7 +28,7 @@ HOUR, DAY, FIVE_MIN = 3600, 86_400, 300
 @dataclass(frozen=True)
 class Panel:
     name: str
-    build: Callable[[dict], DataFrame]   # gets {"samples", "task_runs", "dag_runs"}
+    build: Callable[[dict], DataFrame]   # gets {"cleaned", "task_runs", "dag_runs"}
 
 
 def _shape(df: DataFrame, name: str, bucket, group, value) -> DataFrame:
@@ -36,9 +37,14 @@ def _shape(df: DataFrame, name: str, bucket, group, value) -> DataFrame:
                      group.cast("string").alias("group_value"), value.cast("double").alias("value"))
 
 
+def _series(t: dict, metric: str, equal: dict | None = None) -> DataFrame:
+    out = t["cleaned"].where(F.col("metric") == metric)
+    return out.where(S.match_labels(equal)) if equal else out
+
+
 def _gauge(metric: str, period: int, reducer: str, by: list[str], aligner: str = "mean"):
     def build(t):
-        cleaned = S.clean(S.pick(t["samples"], metric))
+        cleaned = _series(t, metric)
         red = S.reduce(S.align(cleaned, period, aligner), reducer, by)
         return _shape(red, metric, F.col("bucket_start"), F.col("group_value"), F.col("value"))
     return build
@@ -46,8 +52,8 @@ def _gauge(metric: str, period: int, reducer: str, by: list[str], aligner: str =
 
 def _counter(metric: str, period: int, by: list[str]):
     def build(t):
-        inc = S.counter_increase(S.clean(S.pick(t["samples"], metric)), period)
-        labelled = inc.join(S.clean(S.pick(t["samples"], metric)).select("series_key", "labels")
+        inc = S.counter_increase(_series(t, metric), period)
+        labelled = inc.join(_series(t, metric).select("series_key", "labels")
                             .dropDuplicates(["series_key"]), "series_key")
         red = labelled.groupBy("bucket_start", S.group_value(by).alias("g")).agg(F.sum("rate").alias("v"))
         return _shape(red, metric, F.col("bucket_start"), F.col("g"), F.col("v"))
@@ -123,7 +129,7 @@ def _most_failing(t):
 
 
 def _worker_count(t):
-    c = (S.pick(t["samples"], "cpu_utilization", equal={"component": "worker"})
+    c = (_series(t, "cpu_utilization", {"component": "worker"})
          .groupBy(S.bucket_start(F.col("ts"), HOUR).alias("b"))
          .agg(F.countDistinct(S.label("instance")).alias("n")))
     return _shape(c, "", F.col("b"), F.lit(""), F.col("n"))
@@ -163,10 +169,19 @@ PANELS = [
 ]
 
 
+PANEL_METRICS = ["environment_healthy", "dag_processing_seconds", "scheduler_heartbeat_total", "cpu_utilization",
+                 "memory_utilization", "disk_utilization", "dag_schedule_delay_seconds", "task_duration_seconds",
+                 "worker_pod_evictions_total", "task_failed_total", "task_success_total", "dag_failed_total"]
+
+
 def dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every panel's table stacked into (panel, bucket_start, group_value, value)."""
-    t = {"samples": read_table(spark, tables_dir, "metric_samples"),
-         "task_runs": read_table(spark, tables_dir, "task_runs"),
+    ensure_checkpoint_dir(spark)
+    samples = read_table(spark, tables_dir, "metric_samples")
+    # Every panel reads the cleaned samples and the task attempts; both are computed once and the
+    # lineage is cut there, so thirty panels cost one cleaning shuffle and one de-duplication.
+    t = {"cleaned": S.clean(S.pick(samples, PANEL_METRICS)).checkpoint(eager=True),
+         "task_runs": read_table(spark, tables_dir, "task_runs").dropDuplicates().checkpoint(eager=True),
          "dag_runs": read_table(spark, tables_dir, "dag_runs")}
     out = None
     for p in PANELS:
