@@ -92,6 +92,10 @@ def breach_runs(cleaned: DataFrame, breach: Column, hold_us: Column, fixed_step_
     """
     prev = with_previous(cleaned.withColumns({"breach": breach, "hold_us": hold_us, "fixed_step_us": fixed_step_us}),
                          ["series_key"], "ts", ["ts", "breach"], S.CHUNK)
+    # The previous-sample table feeds the step table, the run scan and its per-chunk summaries;
+    # it is written once to the checkpoint folder (partitioning kept) instead of being recomputed.
+    ensure_checkpoint_dir(cleaned.sparkSession)
+    prev = prev.checkpoint(eager=True)
     prev = prev.join(series_steps(prev), ["series_key", S.CHUNK], "left")
     step = F.coalesce(F.col("fixed_step_us"), F.col("step_us"))
     gap = F.unix_micros("ts") - F.unix_micros("prev_ts")

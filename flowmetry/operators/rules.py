@@ -117,6 +117,9 @@ def evaluate(samples: DataFrame, rules: list[ExprRule]) -> DataFrame:
             F.lit(rule.hold_seconds * 1_000_000).cast("long").alias("hold"),
             (F.lit(rule.step_seconds * 1_000_000) if rule.reduce else F.lit(None)).cast("long").alias("fixed"))
         tagged = part if tagged is None else tagged.unionByName(part)
+    # The breach scan reads its input several times (window, per-chunk summaries, step table);
+    # writing the tagged rule inputs once keeps the rule pipelines from running again for each read.
+    tagged = tagged.checkpoint(eager=True)
     breach = F.when(F.col("cmp") == ">", F.col("value") > F.col("thr")).otherwise(F.col("value") < F.col("thr"))
     runs = A.breach_runs(tagged, breach, F.col("hold"), F.col("fixed"), extra=("rule", "severity"))
     episodes = (runs.where(F.col("state") == "firing")
