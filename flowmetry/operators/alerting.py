@@ -146,14 +146,39 @@ def firing_episodes(breaches: DataFrame, severity: str) -> DataFrame:
                     F.lit(severity).alias("severity"), "until", "environment"))
 
 
-def rule_episodes(samples: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Firing episodes of several rules, with the rule name."""
-    cleaned = clean_for(samples, rules) if len(rules) > 1 else None
-    out = None
+RULE_SEP = "\u0001"
+
+
+def tagged_breaches(samples: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Breach states of several rules in one scan keyed by (rule, series); adds a ``rule`` column.
+
+    Each rule's rows are tagged with its name, threshold, comparison and hold,
+    so a rule set costs one set of shuffles instead of one per rule.
+    """
+    cleaned = clean_for(samples, rules)
+    tagged = None
     for rule in rules:
-        ep = firing_episodes(rule_breaches(samples, rule, cleaned), rule.severity).withColumn("rule", F.lit(rule.name))
-        out = ep if out is None else out.unionByName(ep)
-    return out
+        part = select_rule(cleaned, rule).select(
+            F.concat(F.lit(rule.name + RULE_SEP), F.col("series_key")).alias("series_key"),
+            "metric", "labels", "ts", "value", S.CHUNK, F.lit(rule.name).alias("rule"),
+            F.lit(rule.comparison).alias("cmp"), F.lit(rule.threshold).alias("thr"),
+            F.lit(rule.hold_seconds * 1_000_000).cast("long").alias("hold"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    breach = F.when(F.col("cmp") == ">", F.col("value") > F.col("thr")).otherwise(F.col("value") < F.col("thr"))
+    runs = breach_runs(tagged, breach, F.col("hold"), F.lit(None).cast("long"), extra=("rule",))
+    return runs.withColumn("series_key", F.substring_index("series_key", RULE_SEP, -1))
+
+
+def rule_episodes(samples: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Firing episodes of several rules, with the rule name and its severity."""
+    severity = F.create_map(*[x for r in rules for x in (F.lit(r.name), F.lit(r.severity))])
+    runs = tagged_breaches(samples, rules)
+    return (runs.where(F.col("state") == "firing")
+            .groupBy("rule", "series_key", "run_start")
+            .agg(F.min("ts").alias("since"), F.max("ts").alias("until"),
+                 F.first(S.label("environment")).alias("environment"))
+            .select("series_key", F.lit("firing").alias("state"), "since",
+                    severity[F.col("rule")].alias("severity"), "until", "environment", "rule"))
 
 
 def transitions(breaches: DataFrame) -> DataFrame:
@@ -192,13 +217,9 @@ def route(episodes: DataFrame, routing: list[tuple[str, str, list[str]]] = ROUTI
 
 def firing_samples(samples: DataFrame, rules: list[Rule]) -> DataFrame:
     """Firing samples of several rules: policy (rule name), ts, series_key; written once to the checkpoint folder."""
-    cleaned = clean_for(samples, rules)
-    out = None
-    for rule in rules:
-        fs = (rule_breaches(samples, rule, cleaned).where(F.col("state") == "firing")
-              .select(F.lit(rule.name).alias("policy"), "ts", "series_key"))
-        out = fs if out is None else out.unionByName(fs)
-    return out.checkpoint(eager=True)
+    runs = tagged_breaches(samples, rules)
+    return (runs.where(F.col("state") == "firing")
+            .select(F.col("rule").alias("policy"), "ts", "series_key").checkpoint(eager=True))
 
 
 THROTTLE_SCHEMA = T.StructType([
@@ -261,14 +282,11 @@ def policy_state(samples: DataFrame, conditions: list[Rule], period_seconds: int
 
     Buckets are those in which the condition's series have samples.
     """
-    cleaned = clean_for(samples, conditions)
-    out = None
-    for rule in conditions:
-        b = rule_breaches(samples, rule, cleaned)
-        per = (b.groupBy(S.bucket_start(F.col("ts"), period_seconds).alias("bucket_start"))
-               .agg(F.countDistinct(F.when(F.col("state") == "firing", F.col("series_key"))).alias("firing_series"))
-               .select("bucket_start", F.lit(rule.name).alias("condition"), "firing_series",
-                       (F.col("firing_series") >= rule.trigger_count).alias("met")))
-        out = per if out is None else out.unionByName(per)
-    return out.withColumn("policy_firing", F.max(F.col("met").cast("int")).over(
+    needed = F.create_map(*[x for r in conditions for x in (F.lit(r.name), F.lit(r.trigger_count))])
+    runs = tagged_breaches(samples, conditions)
+    per = (runs.groupBy(S.bucket_start(F.col("ts"), period_seconds).alias("bucket_start"), F.col("rule").alias("condition"))
+           .agg(F.countDistinct(F.when(F.col("state") == "firing", F.col("series_key"))).alias("firing_series"))
+           .withColumn("met", F.col("firing_series") >= needed[F.col("condition")]))
+    # One row per (bucket, condition): the window is over the small aggregated table.
+    return per.withColumn("policy_firing", F.max(F.col("met").cast("int")).over(
         Window.partitionBy("bucket_start")) == 1)
