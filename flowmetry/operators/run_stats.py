@@ -54,10 +54,19 @@ def daily_queue_p95(task_runs: DataFrame) -> DataFrame:
 
 
 def slowest_tasks(task_runs: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` longest successful attempts, ranked with a full tie-break."""
+    """The ``k`` longest successful attempts (distinct rows), ranked with a full tie-break.
+
+    Every one of the top ``k`` distinct rows has a duration at least the k-th
+    largest distinct duration, so only rows at or above that value are
+    de-duplicated and sorted; the cut-off comes from a distinct on one column
+    (combined on the map side) and is at most ``k`` numbers.
+    """
     order = [F.col("duration").desc(), *[F.col(c).asc() for c in INSTANCE_KEYS]]
-    top = (task_runs.where((F.col("state") == "success") & F.col("duration").isNotNull())
-           .dropDuplicates()
+    done = task_runs.where((F.col("state") == "success") & F.col("duration").isNotNull())
+    top_values = [r[0] for r in done.select("duration").distinct().orderBy(F.col("duration").desc()).limit(k).collect()]
+    if top_values:
+        done = done.where(F.col("duration") >= F.lit(min(top_values)))
+    top = (done.dropDuplicates()
            .select(*INSTANCE_KEYS, "duration")
            .orderBy(*order).limit(k))
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
