@@ -316,7 +316,7 @@ FROM per
 
 
 def alert_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch firing / resolved transitions of the task-duration rules (the stream's reference result)."""
+    """Batch firing / resolved transitions of the task-duration rules (the result the stream version must equal)."""
     samples = _samples(spark, tables_dir)
     out = None
     for rule in [A.TASK_DURATION_WARNING, A.TASK_DURATION_CRITICAL]:
