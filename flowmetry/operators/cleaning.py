@@ -141,3 +141,10 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
         g = f.select(*[F.col(c).cast("string").alias(c) if c in clash else F.col(c) for c in f.columns])
         out = g if out is None else out.unionByName(g, allowMissingColumns=True)
     return out
+
+
+def apply_steps(df: DataFrame, steps) -> DataFrame:
+    """Chain user-written ``DataFrame -> DataFrame`` steps in order."""
+    for step in steps:
+        df = df.transform(step)
+    return df

@@ -202,3 +202,12 @@ def utilisation(cleaned: DataFrame, period_seconds: int = 3600) -> DataFrame:
                             label("environment").alias("environment"),
                             label("component").alias("component"), "metric")
             .agg(F.avg("value").alias("mean_value")))
+
+
+def series_ratio(numerator: DataFrame, denominator: DataFrame, scale: float = 100.0) -> DataFrame:
+    """Ratio of two reduced series on matching bucket and group, e.g. successes over finished attempts."""
+    n = numerator.select("bucket_start", "group_value", F.col("value").alias("num"))
+    d = denominator.select("bucket_start", "group_value", F.col("value").alias("den"))
+    joined = n.join(d, ["bucket_start", "group_value"], "full_outer")
+    return joined.select("bucket_start", "group_value", "num", "den",
+                         (F.try_divide(F.col("num"), F.col("den")) * F.lit(scale)).alias("ratio"))

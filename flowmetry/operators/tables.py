@@ -31,6 +31,11 @@ def truncate_table(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop a catalog table; a missing one is fine."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def copy_table(spark: SparkSession, source: DataFrame, target: str, where: str | None = None,
                columns: list[str] | None = None, truncate_target: bool = False,
                create_target: bool = False) -> DataFrame:

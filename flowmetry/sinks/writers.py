@@ -52,3 +52,22 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_
 def append_rows(df: DataFrame, table_path: str, fmt: str = "parquet") -> None:
     """Append rows to an append-only table (outbox, ingest log)."""
     df.write.mode("append").format(fmt).save(table_path)
+
+
+WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
+
+
+def write_table(df: DataFrame, path: str, mode: str = "replace", fmt: str = "parquet") -> None:
+    """Write a table with mode replace, append or fail; empty input is refused and the target left alone."""
+    if mode not in WRITE_MODES:
+        raise ValueError(f"mode must be one of {sorted(WRITE_MODES)}")
+    refuse_empty(df, f"write to {path}")
+    df.write.mode(WRITE_MODES[mode]).format(fmt).save(path)
+
+
+def append_csv(spark, csv_path: str, table_path: str, sep: str = ",", header: bool = True) -> None:
+    """Append delimited text to an existing table, matching columns by position and failing on bad rows."""
+    schema = spark.read.parquet(table_path).schema
+    rows = (spark.read.schema(schema).option("sep", sep).option("header", header)
+            .option("mode", "FAILFAST").csv(csv_path))
+    rows.write.mode("append").parquet(table_path)
