@@ -2,9 +2,10 @@
 
 The ledger ingest keeps its progress in the checkpoint (each landed file is
 read once) and writes every micro-batch idempotently, keyed on the batch id:
-the batch's lines are stored under ``_lines/batch=<id>`` (overwritten on a
-retry), and each landing day the batch touches is recomputed from all lines
-of that day and replaces that day's partition.  Cleaning therefore always
+the batch's lines are stored under ``_lines/day=<day>/batch=<id>`` (overwritten
+on a retry), and each landing day the batch touches is recomputed from all
+lines of that day (partition pruning reads only that day's folder) and
+replaces that day's partition.  Cleaning therefore always
 sees the whole day folder, as the daily ETL does, however the files were
 spread over batches, stops and restarts.
 """
@@ -49,10 +50,15 @@ def ingest_batch(output_dir: str, now: dt.datetime):
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         day = F.to_date(F.regexp_extract("source_file", DAY_FOLDER, 1), "yyyy/MM/dd")
-        lines = batch.where(F.col("source_file").rlike(DAY_FOLDER)).withColumn("day", day)
-        lines.write.mode("overwrite").parquet(f"{output_dir}/_lines/batch={batch_id}")
-        # The days of one micro-batch are bounded by the files it admits.
-        days = [r.day for r in lines.select("day").distinct().collect()]
+        lines = batch.where(F.col("source_file").rlike(DAY_FOLDER)).withColumn("day", day).persist()
+        try:
+            # The days of one micro-batch are bounded by the files it admits.
+            days = [r.day for r in lines.select("day").distinct().collect()]
+            for d in days:
+                (lines.where(F.col("day") == F.lit(d)).drop("day").write.mode("overwrite")
+                 .parquet(f"{output_dir}/_lines/day={d.isoformat()}/batch={batch_id}"))
+        finally:
+            lines.unpersist()
         landed = spark.read.parquet(f"{output_dir}/_lines")
         for d in days:
             replace_day_partition(clean_landed_day(landed.where(F.col("day") == F.lit(d)), d, now),
