@@ -229,14 +229,58 @@ THROTTLE_SCHEMA = T.StructType([
 ])
 
 
-def _throttle_group(pdf: pd.DataFrame, gap_us: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("t_us", kind="mergesort")
+DAY_US = DAY_SECONDS * 1_000_000
+CANDIDATE_SCHEMA = "policy string, day long, entry_us long, exit_us long"
+CHOSEN_SCHEMA = "policy string, day long, entry_us long"
+
+
+def _jumps(t: np.ndarray, gap_us: int) -> np.ndarray:
+    """Index of the first timestamp at least ``gap_us`` after each one (len(t) when none)."""
+    return np.searchsorted(t, t + gap_us, side="left")
+
+
+def _day_candidates(pdf: pd.DataFrame, gap_us: int) -> pd.DataFrame:
+    """For every possible first notification of a (policy, day), the last one the day then sends.
+
+    A day's first notification is either a firing second within ``gap`` of the
+    day's start or the first one after that, so only those entries are kept.
+    """
+    t = np.sort(pdf["t_us"].unique())
+    n = len(t)
+    day = int(pdf["day"].iloc[0])
+    nxt = _jumps(t, gap_us)
+    last = np.arange(n)
+    for i in range(n - 1, -1, -1):
+        if nxt[i] < n:
+            last[i] = last[nxt[i]]
+    k = min(int(np.searchsorted(t, day * DAY_US + gap_us, side="left")) + 1, n)
+    return pd.DataFrame({"policy": pdf["policy"].iloc[0], "day": day, "entry_us": t[:k], "exit_us": t[last[:k]]})
+
+
+def _choose_entries(pdf: pd.DataFrame, gap_us: int) -> pd.DataFrame:
+    """Per policy, follow the days in order: each day starts at the first entry ``gap`` after the last send."""
+    pdf = pdf.sort_values(["day", "entry_us"])
+    chosen, last_exit = [], None
+    for day, grp in pdf.groupby("day", sort=True):
+        entries, exits = grp["entry_us"].to_numpy(), grp["exit_us"].to_numpy()
+        i = 0 if last_exit is None else int(np.searchsorted(entries, last_exit + gap_us, side="left"))
+        if i < len(entries):
+            chosen.append((day, int(entries[i])))
+            last_exit = int(exits[i])
+    return pd.DataFrame({"policy": pdf["policy"].iloc[0], "day": [d for d, _ in chosen],
+                         "entry_us": [e for _, e in chosen]})
+
+
+def _walk_day(pdf: pd.DataFrame, gap_us: int) -> pd.DataFrame:
+    """The notifications of one (policy, day), from its chosen entry."""
+    pdf = pdf.sort_values("t_us")
     t = pdf["t_us"].to_numpy()
+    nxt = _jumps(t, gap_us)
+    j = int(np.searchsorted(t, int(pdf["entry_us"].iloc[0]), side="left"))
     picked = []
-    i = 0
-    while i < len(t):
-        picked.append(i)
-        i = int(np.searchsorted(t, t[i] + gap_us, side="left"))
+    while j < len(t):
+        picked.append(j)
+        j = int(nxt[j])
     sel = pdf.iloc[picked]
     return pd.DataFrame({"policy": sel["policy"].to_numpy(),
                          "sent_at": pd.to_datetime(sel["t_us"].to_numpy(), unit="us", utc=True),
@@ -246,16 +290,26 @@ def _throttle_group(pdf: pd.DataFrame, gap_us: int) -> pd.DataFrame:
 def throttle(firing: DataFrame, period_seconds: int = 3600) -> DataFrame:
     """At most one notification per policy per period, counted from the last one sent.
 
-    Firing samples are first reduced to one row per (policy, timestamp) with the
-    smallest series key, so a policy's group is bounded by the distinct
-    timestamps in its time span rather than by data volume; the greedy pass
-    jumps from one sent notification to the next with a binary search.
+    Exact and parallel by day: firing samples are reduced to one row per
+    (policy, second) with the smallest series key; each (policy, day) finds
+    where every possible first notification of the day leads; a pass per
+    policy over that small table (days x entries within the first period)
+    picks each day's entry; each (policy, day) then lists its notifications.
+    The period must not exceed a day.
     """
-    distinct_ts = (firing.groupBy("policy", "ts").agg(F.min("series_key").alias("series_key"))
-                   .select("policy", F.unix_micros("ts").alias("t_us"), "series_key"))
+    if not 0 < period_seconds <= DAY_SECONDS:
+        raise ValueError("period_seconds must be between 1 and one day")
     gap_us = period_seconds * 1_000_000
-    return distinct_ts.groupBy("policy").applyInPandas(
-        lambda pdf: _throttle_group(pdf, gap_us), THROTTLE_SCHEMA)
+    ensure_checkpoint_dir(firing.sparkSession)
+    distinct_ts = (firing.groupBy("policy", "ts").agg(F.min("series_key").alias("series_key"))
+                   .select("policy", F.unix_micros("ts").alias("t_us"), "series_key")
+                   .withColumn("day", F.floor(F.col("t_us") / F.lit(DAY_US)).cast("long"))
+                   .checkpoint(eager=True))
+    candidates = distinct_ts.groupBy("policy", "day").applyInPandas(
+        lambda pdf: _day_candidates(pdf, gap_us), CANDIDATE_SCHEMA)
+    chosen = candidates.groupBy("policy").applyInPandas(lambda pdf: _choose_entries(pdf, gap_us), CHOSEN_SCHEMA)
+    return (distinct_ts.join(chosen, ["policy", "day"])
+            .groupBy("policy", "day").applyInPandas(lambda pdf: _walk_day(pdf, gap_us), THROTTLE_SCHEMA))
 
 
 def incidents(firing: DataFrame, close_after_seconds: int = 86_400) -> DataFrame:
