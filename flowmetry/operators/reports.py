@@ -2,19 +2,20 @@
 
 Growth "against the previous row" needs a lag over the whole report in
 (period, date, id) order.  Instead of one unpartitioned window, rows are
-lagged within their period, and each period's first row takes the last value
-of the period before it from a table with one row per period (bounded by the
-number of periods, so broadcasting it is safe).
+lagged within chunks of (period, day, id block), and each chunk's first row
+takes the last value of the chunk before it from a small table with one row
+per chunk.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowmetry.functions.dates import iso_week, weekday_name
+from flowmetry.operators.ordered import with_previous
 
 
 def month_to_date(report_rows: DataFrame, report_type: str, run_date: dt.date) -> DataFrame:
@@ -55,17 +56,26 @@ def summary_rows(df: DataFrame, stats: dict) -> DataFrame:
         "metric string, value double")
 
 
+ROW_BLOCK = 1_000_000
+
+
 def lag_in_order(df: DataFrame, period: str, order: list[str], value: str, out: str) -> DataFrame:
-    """Value of the previous row in (period, *order) order, nulls last, across period borders."""
-    w = Window.partitionBy(period).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    local = df.withColumns({"__pos": F.row_number().over(w), "__lag": F.lag(value).over(w)})
-    tails = df.groupBy(period).agg(F.max_by(F.col(value), F.struct(*order)).alias("__last"))
-    # One row per period (weeks or months of one report), a bound fixed by the calendar.
-    carry = tails.select(period, F.lag("__last").over(
-        Window.orderBy(F.col(period).asc_nulls_last())).alias("__carry"))
-    joined = local.join(F.broadcast(carry), local[period].eqNullSafe(carry[period]), "left").drop(carry[period])
-    prev = F.when(F.col("__pos") == 1, F.col("__carry")).otherwise(F.col("__lag"))
-    return joined.withColumn(out, prev).drop("__pos", "__lag", "__carry")
+    """Value of the previous row in (period, *order) order, across period borders.
+
+    The scan is cut into chunks of (period, day, block of ids) that follow the
+    report order, so no task holds a whole week or month; the chunk summaries
+    carry the last value across chunk borders (see :func:`with_previous`).
+    ``order`` is (timestamp column, id column); rows with a null period or
+    timestamp are not expected (the extract drops undated rows).
+    """
+    ts_col, id_col = order
+    keyed = df.withColumns({
+        "__order": F.struct(F.col(period), F.col(ts_col), F.col(id_col)),
+        "__chunk": F.struct(F.col(period), F.unix_date(F.to_date(ts_col)),
+                            F.floor(F.col(id_col) / ROW_BLOCK).cast("long")),
+    })
+    prev = with_previous(keyed, [], "__order", [value], "__chunk", prefix="__prev_")
+    return prev.withColumnRenamed(f"__prev_{value}", out).drop("__order", "__chunk")
 
 
 def growth_pct(value: Column, prev: Column) -> Column:
