@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowmetry.operators.joins import join_null_safe
+from flowmetry.operators.joins import broadcast_if_small, join_null_safe
 
 DEFAULT_ACCURACY = 10_000
 
@@ -47,7 +47,9 @@ def exact_percentile(df: DataFrame, group_cols: list[str], value_col: str, q: fl
              .withColumn("__k", F.floor("__pos").cast("long"))
              .withColumn("__k1", F.least(F.col("__k") + 1, F.col("__n") - 1)))
 
-    bracketed = join_null_safe(vals, stats.select(*group_cols, "__lo", "__hi"), group_cols)
+    # One bracket row per group: broadcast when its size is proven small, so a hot group's values
+    # are not shuffled to one task just to meet their bracket.
+    bracketed = join_null_safe(vals, broadcast_if_small(stats.select(*group_cols, "__lo", "__hi")), group_cols)
     edges = (bracketed.groupBy(*group_cols)
              .agg(F.count_if(F.col("__v") < F.col("__lo")).alias("__below"),
                   F.count_if(F.col("__v") <= F.col("__hi")).alias("__upto")))
@@ -72,7 +74,7 @@ def exact_percentile(df: DataFrame, group_cols: list[str], value_col: str, q: fl
         F.col("__n").alias(count_out))
 
     failed = checked.where(~ok_cond).select(*group_cols)
-    fallback = (join_null_safe(vals, failed, group_cols, "left_semi")
+    fallback = (join_null_safe(vals, broadcast_if_small(failed), group_cols, "left_semi")
                 .groupBy(*group_cols)
                 .agg(F.percentile("__v", q).alias(out), F.count("*").alias(count_out)))
     return exact.unionByName(fallback)
