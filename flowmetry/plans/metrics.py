@@ -322,6 +322,7 @@ def alert_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     for rule in [A.TASK_DURATION_WARNING, A.TASK_DURATION_CRITICAL]:
         t = A.transitions(A.rule_breaches(samples, rule))
         out = t if out is None else out.unionByName(t)
-    return out.select("series_key", "ts", "transition")
+    # Both rules can change state at the same sample of a series; that is one transition of the series.
+    return out.select("series_key", "ts", "transition").distinct()
 
 

@@ -115,3 +115,8 @@ def alert_transition_stream(stream: DataFrame, rules: list[A.Rule]) -> DataFrame
     by_name = {r.name: r for r in rules}
     return tagged.groupBy("rule", "series_key").applyInPandasWithState(
         _transitions(by_name), TRANSITION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def read_transitions(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The transitions a stream has written; rules changing state at the same sample count once."""
+    return spark.read.parquet(output_dir).select("series_key", "ts", "transition").distinct()
