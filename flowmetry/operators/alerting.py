@@ -210,7 +210,8 @@ def route(episodes: DataFrame, routing: list[tuple[str, str, list[str]]] = ROUTI
         [(env, sev, ch) for env, sev, chans in routing for ch in chans],
         "environment string, severity string, channel string")
     # The routing table has one row per environment and channel: a fixed, tiny side.
-    return (episodes.select("series_key", "since", "environment")
+    # Alerts of several rules that start at the same sample of a series are one alert to route.
+    return (episodes.select("series_key", "since", "environment").distinct()
             .join(F.broadcast(table), "environment")
             .select("series_key", "since", "environment", "severity", "channel"))
 

@@ -251,7 +251,7 @@ routing(environment, severity, channel) AS (VALUES
   ('qa', 'WARNING', 'email'), ('qa', 'WARNING', 'chat_qa'),
   ('prod', 'CRITICAL', 'email'), ('prod', 'CRITICAL', 'chat_prod'), ('prod', 'CRITICAL', 'pager'))
 SELECT e.series_key, e.since, e.environment, r.severity, r.channel
-FROM ({_ALL_EPISODES_UNION}) e JOIN routing r USING (environment)
+FROM (SELECT DISTINCT series_key, since, environment FROM ({_ALL_EPISODES_UNION})) e JOIN routing r USING (environment)
 """
 
 

@@ -29,3 +29,10 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, job, sql):
     tables = f"{data_root}/{folder}"
     assert_same(job(spark, tables), tables, sql)
+
+
+def test_routed_alerts_unique_per_channel(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    routed = m.route_alerts(spark, tables)
+    assert routed.groupBy("series_key", "since", "channel").count().where("count > 1").count() == 0
+    assert_same(routed, tables, m.ROUTE_ALERTS_SQL)
