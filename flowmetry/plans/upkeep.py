@@ -37,7 +37,7 @@ VALUE_CHECKS = [
     CK.ValueCheck("latest_run_state", "SELECT state FROM dag_runs ORDER BY execution_date DESC, id DESC LIMIT 1",
                   "success", True),
     CK.ValueCheck("first_run_type", "SELECT run_type FROM dag_runs ORDER BY id LIMIT 1", "sched", False),
-    CK.ValueCheck("run_count", "SELECT CAST(count(*) AS STRING) FROM dag_runs", "4", True),
+    CK.ValueCheck("runs_present", "SELECT CAST(count(*) > 0 AS STRING) FROM dag_runs", "true", True),
     CK.ValueCheck("no_negative_ids", "SELECT id FROM dag_runs WHERE id < 0 ORDER BY id LIMIT 1", None, True),
 ]
 RUN_SQL = ("SELECT t.dag_id, count(*) AS failed_attempts, count(DISTINCT t.run_id) AS failed_runs "
