@@ -32,6 +32,16 @@ def per_text(build: Callable[[], Callable[[bytes], tuple]], fields: dict[str, pa
     return lambda column: run(F.col(column).cast("binary") if isinstance(column, str) else column.cast("binary"))
 
 
+def joined_spans(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def count_of_kind(spans: Column, kind: str) -> Column:
+    """How many of the spans are of this kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def row_key(text: str = "text", doc_id: str = "doc_id") -> Column:
     """A 64-bit key of id and text: rows that repeat both share it, rows that share only an id do not."""
     return F.xxhash64(F.col(doc_id), F.col(text))
