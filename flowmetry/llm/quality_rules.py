@@ -15,7 +15,6 @@ from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,20 +66,24 @@ def _distance(centre: Column, inverse: Column) -> Column:
     return sum((off[i] * off[j] * inverse[FEATURES * i + j] for i in range(FEATURES) for j in range(FEATURES)), F.lit(0.0))
 
 
-def _estimate(bands: pd.DataFrame, share: float, spread: float) -> pd.DataFrame:
-    """Centre and inverse covariance of a group's nearest texts, from the sums of its distance bands."""
-    bands = bands.sort_values("band")
-    upto = bands["n"].cumsum().to_numpy()
-    nearest = bands.iloc[: int(np.searchsorted(upto, share * upto[-1])) + 1]
-    n = nearest["n"].sum()
-    centre = np.array(nearest["s"].tolist()).sum(0) / n
-    square = np.array(nearest["q"].tolist()).sum(0).reshape(FEATURES, FEATURES) / n
-    covariance = square - np.outer(centre, centre) + np.eye(FEATURES) * spread**2
-    return pd.DataFrame({"grp": [bands["grp"].iloc[0]], "centre": [centre.tolist()], "inverse": [np.linalg.inv(covariance).ravel().tolist()]})
+def _estimator(share: float, spread: float) -> Callable[[Column], Column]:
+    """Centre and inverse covariance of a group's nearest texts, from the sums of its distance bands in order."""
+    kind = pa.struct([("centre", pa.list_(pa.float64())), ("inverse", pa.list_(pa.float64()))])
 
+    def estimate(bands: list[dict]) -> dict[str, list[float]]:
+        upto = np.cumsum([band["n"] for band in bands])
+        nearest = bands[: int(np.searchsorted(upto, share * upto[-1])) + 1]
+        n = sum(band["n"] for band in nearest)
+        centre = np.sum([band["s"] for band in nearest], axis=0) / n
+        square = np.sum([band["q"] for band in nearest], axis=0).reshape(FEATURES, FEATURES) / n
+        covariance = square - np.outer(centre, centre) + np.eye(FEATURES) * spread**2
+        return {"centre": centre.tolist(), "inverse": np.linalg.inv(covariance).ravel().tolist()}
 
-def _estimator(share: float, spread: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    return lambda bands: _estimate(bands, share, spread)
+    @F.arrow_udf(returnType="centre array<double>, inverse array<double>")
+    def of_groups(groups: pa.Array) -> pa.Array:
+        return pa.array([estimate(bands.as_py()) for bands in groups], type=kind)
+
+    return of_groups
 
 
 def group_estimates(spark: SparkSession, vectors: DataFrame, share: float = 0.75, steps: int = 6, spread: float = 0.02) -> DataFrame:
@@ -98,8 +101,10 @@ def group_estimates(spark: SparkSession, vectors: DataFrame, share: float = 0.75
         if model is not None:
             band = F.floor(F.log2(_distance(F.col("centre"), F.col("inverse")) + 2.0**-10) * BANDS_A_DOUBLING).cast("int")
             band = F.least(band, F.lit(BANDS - 10 * BANDS_A_DOUBLING))
-        model = written(spark, placed.groupBy("grp", band.alias("band")).agg(*sums).groupBy("grp").applyInPandas(
-            _estimator(share if step else 1.0, spread), "grp string, centre array<double>, inverse array<double>"), "estimates")
+        bands = placed.groupBy("grp", band.alias("band")).agg(*sums)
+        ordered = F.array_sort(F.collect_list(F.struct("band", "n", "s", "q")))
+        estimate = _estimator(share if step else 1.0, spread)
+        model = written(spark, bands.groupBy("grp").agg(ordered.alias("bands")).select("grp", estimate("bands").alias("e")).select("grp", "e.*"), "estimates")
     return model
 
 
