@@ -24,7 +24,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, least_words: int = 10)
 
     Lines rank by document id, then position; lines of documents without an id come first. Null texts stay null.
     Rows that repeat both id and text are one document and lose the same lines. Only 128-bit digests, ids and
-    positions of long lines are shuffled to find the repeats, counted before they meet.
+    positions of long lines are shuffled to find the repeats, counted before they meet; the texts are shuffled once.
     """
     keyed = docs.withColumn(ROW_KEY, row_key())
     lines = F.split("text", "\n", -1)
@@ -48,7 +48,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, least_words: int = 10)
     removed = F.aggregate(F.sequence(F.lit(0), F.size(lines) - 1), F.struct(F.lit(0).alias("at"), none.alias("out")), place, lambda done: done["out"])
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("lines__", i)), "\n")
     has = F.col("lines__").isNotNull()
-    placed = keyed.join(marked, ROW_KEY, "left").withColumn("removed__", F.when(has, removed).otherwise(none))
+    placed = keyed.join(marked.hint("merge"), ROW_KEY, "left").withColumn("removed__", F.when(has, removed).otherwise(none))
     shortened = placed.withColumn("text", F.when(has, kept).otherwise(F.col("text")))
     return shortened.select(*(c for c in docs.columns if c != "removed"), F.col("removed__").alias("removed"))
 
