@@ -50,9 +50,9 @@ def row_key(text: str = "text", doc_id: str = "doc_id") -> Column:
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose row key is not in ``rejected`` (column ``row_key__``), with their columns as they were.
 
-    ``rejected`` should be a written table: Spark then knows its size and sends it to all tasks only if it is small.
+    ``rejected`` grows with the documents, so it is never sent to all tasks; the texts are shuffled once.
     """
-    return docs.withColumn(ROW_KEY, row_key()).join(rejected.select(ROW_KEY), ROW_KEY, "left_anti").select(*docs.columns)
+    return docs.withColumn(ROW_KEY, row_key()).join(rejected.select(ROW_KEY).hint("merge"), ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def written(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
