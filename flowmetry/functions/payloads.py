@@ -93,13 +93,14 @@ def variant_equals(x: Column, expected) -> Column:
     return (t == "STRING") & (F.try_variant_get(x, "$", "string") == F.lit(str(expected)))
 
 
-_MISSING = object()
+#: No expected value: anything that the path finds matches.
+ANYTHING = object()
 
 
-def json_path_matches(body: Column, path: str, expected=_MISSING) -> Column:
+def json_path_matches(body: Column, path: str, expected=ANYTHING) -> Column:
     """True when any match equals ``expected`` or, with none given, when anything matches."""
     matches = path_matches(body, path)
-    if expected is _MISSING:
+    if expected is ANYTHING:
         hit = F.size(matches) > 0
     else:
         hit = F.exists(matches, lambda x: variant_equals(x, expected))

@@ -1,23 +1,8 @@
-"""Join helpers: null-safe keys and size-checked broadcasts."""
+"""Joins on keys that may be null."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# A side is broadcast only when it is proven to hold at most this many rows.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows, else leave it to a shuffle join.
-
-    The check runs a bounded count (it stops reading after ``max_rows + 1``
-    rows), so the broadcast size is proven rather than guessed.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` where null matches null; the key columns come from the left side."""

@@ -36,11 +36,25 @@ def daily_duration_p95(task_runs: DataFrame) -> DataFrame:
 
 
 def approx_daily_duration_p95(task_runs: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """Sketch-based daily p95 per pipeline; rank error at most n / accuracy, counts exact."""
+    """Sketch-based daily p95 per pipeline; counts are exact.
+
+    The value wanted is the one at the whole position nearest to 0.95 * (n - 1), whose share of the rows below depends
+    on n in small groups.  The sketch is asked for a row of shares, and the one that meets the position is taken.
+    """
     attempts = task_runs.where(F.col("duration").isNotNull()).dropDuplicates()
-    return (attempts.groupBy(F.to_date("end_date").alias("day"), "dag_id")
-            .agg(F.percentile_approx("duration", 0.95, accuracy).alias("p95"),
-                 F.count("*").alias("attempts")))
+    shares = [i / 200 for i in range(150, 192)]
+    sketched = attempts.groupBy(F.to_date("end_date").alias("day"), "dag_id").agg(
+        F.percentile_approx("duration", shares, accuracy).alias("values"), F.count("*").alias("attempts"))
+    share = (F.round(0.95 * (F.col("attempts") - 1)) + 0.5) / F.col("attempts")
+    nearest = F.greatest(F.round(share * 200).cast("int") - 150, F.lit(0))
+    return sketched.select("day", "dag_id", F.get("values", nearest).alias("p95"), "attempts")
+
+
+def daily_run_duration_p95(dag_runs: DataFrame) -> DataFrame:
+    """Exact 95th percentile of run duration per (UTC day of end_date, dag_id)."""
+    runs = dag_runs.select(F.to_date("end_date").alias("day"), "dag_id",
+                           seconds_between(F.col("start_date"), F.col("end_date")).alias("seconds")).where("seconds is not null")
+    return exact_percentile(runs, ["day", "dag_id"], "seconds", 0.95, out="p95", count_out="runs")
 
 
 def daily_queue_p95(task_runs: DataFrame) -> DataFrame:
@@ -65,7 +79,8 @@ def slowest_tasks(task_runs: DataFrame, k: int = 10) -> DataFrame:
     done = task_runs.where((F.col("state") == "success") & F.col("duration").isNotNull())
     top_values = [r[0] for r in done.select("duration").distinct().orderBy(F.col("duration").desc()).limit(k).collect()]
     if top_values:
-        done = done.where(F.col("duration") >= F.lit(min(top_values)))
+        smallest = min(top_values, key=lambda v: (v != v, v))  # NaN counts as the largest, as in Spark
+        done = done.where(F.col("duration") >= F.lit(smallest))
     top = (done.dropDuplicates()
            .select(*INSTANCE_KEYS, "duration")
            .orderBy(*order).limit(k))

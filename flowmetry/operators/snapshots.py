@@ -23,8 +23,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def checksum(df: DataFrame) -> Column:
-    """Order-independent checksum of the rows: the sum of 64-bit row hashes, as text."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    """Order-independent checksum of the rows: the sum of 64-bit row hashes, as text.
+
+    The hash skips nulls, so each value's null flag is hashed with it: a value in another column is another row.
+    """
+    h = F.xxhash64(*[x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]).cast("decimal(38,0)")
     return F.coalesce(F.sum(h), F.lit(0).cast("decimal(38,0)")).cast("string")
 
 

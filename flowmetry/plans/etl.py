@@ -83,7 +83,7 @@ def read_back(spark: SparkSession, roots: dict[str, str], run_date: dt.date) ->
     return {
         "warehouse": spark.read.parquet(f"{roots['warehouse']}/day={run_date.isoformat()}"),
         "database": spark.read.orc(f"{roots['database']}/day={run_date.isoformat()}"),
-        "files": spark.read.option("header", True).csv(W.day_folder(roots["files"], run_date)),
+        "files": spark.read.option("header", True).option("multiLine", True).csv(W.day_folder(roots["files"], run_date)),
     }
 
 

@@ -16,7 +16,7 @@ LIST_PREFIX, LIST_DELIMITER = "landing/ledger/2026/", "/"
 URI_SCHEME = "gs://"
 READINESS_DAYS = [dt.date(2026, 1, 1), dt.date(2026, 1, 2), dt.date(2026, 2, 15), dt.date(2026, 3, 8),
                   dt.date(2026, 3, 31)]
-READINESS_MIN_OBJECTS = 2
+READINESS_MIN_OBJECTS = 1
 
 
 def list_landing_files(spark: SparkSession, tables_dir: str, prefix: str = LIST_PREFIX,

@@ -10,9 +10,11 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowmetry.operators import alerting as A
 from flowmetry.operators import series as S
+from flowmetry.operators.ordered import with_previous
 from flowmetry.sources.tables import read_table
 
 # Defaults of the parameterised jobs.
@@ -320,9 +322,38 @@ def alert_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     samples = _samples(spark, tables_dir)
     out = None
     for rule in [A.TASK_DURATION_WARNING, A.TASK_DURATION_CRITICAL]:
-        t = A.transitions(A.rule_breaches(samples, rule))
+        t = A.transitions(A.rule_breaches(samples, rule)).select(
+            "series_key", F.lit(rule.severity).alias("severity"), "ts", "transition")
         out = t if out is None else out.unionByName(t)
-    # Both rules can change state at the same sample of a series; that is one transition of the series.
-    return out.select("series_key", "ts", "transition").distinct()
+    return out
 
 
+def scrape_steps(spark: SparkSession, tables_dir: str, metric: str) -> DataFrame:
+    """Each series' scrape step in microseconds: the smallest gap between its samples in the stored history."""
+    cleaned = S.clean(S.pick(_samples(spark, tables_dir), metric))
+    previous = with_previous(cleaned, ["series_key"], "ts", ["ts"], S.CHUNK)
+    return A.series_steps(previous).select("series_key", "step_us").distinct()
+
+
+def series_ratio(spark: SparkSession, tables_dir: str, period_seconds: int = 3600,
+                 numerator: tuple[str, ...] = ("task_success_total",),
+                 denominator: tuple[str, ...] = ("task_success_total", "task_failed_total"), by: str = "dag_id") -> DataFrame:
+    """One aggregated counter over another, in percent, per label value and period: by default the task success rate."""
+    cleaned = S.clean(S.pick(_samples(spark, tables_dir), sorted({*numerator, *denominator})))
+    parts = S.with_contributions(cleaned).where("prev_ts is not null")
+    value = F.col("contribution")
+    sums = parts.groupBy(S.bucket_start(F.col("ts"), period_seconds).alias("bucket_start"), S.label(by).alias("group_value")).agg(
+        F.coalesce(F.sum(F.when(F.col("metric").isin(*numerator), value)), F.lit(0.0)).alias("numerator"),
+        F.sum(F.when(F.col("metric").isin(*denominator), value)).alias("denominator"))
+    return sums.where("denominator is not null").withColumn("ratio_pct", F.try_divide("numerator", "denominator") * 100)
+
+
+SERIES_RATIO_SQL = f"""WITH {CLEAN_SAMPLES_SQL},
+p AS (SELECT metric, labels, ts, value, lag(value) OVER (PARTITION BY series_key ORDER BY ts) AS pv
+      FROM c WHERE metric IN ('task_success_total', 'task_failed_total')),
+q AS (SELECT {_bucket_sql(3600)} AS bucket_start, labels['dag_id'] AS group_value, metric,
+             CASE WHEN value < pv THEN value ELSE value - pv END AS contrib FROM p WHERE pv IS NOT NULL),
+g AS (SELECT bucket_start, group_value, coalesce(sum(contrib) FILTER (WHERE metric = 'task_success_total'), 0) AS numerator,
+             sum(contrib) AS denominator FROM q GROUP BY ALL)
+SELECT *, CASE WHEN denominator <> 0 THEN numerator / denominator * 100 END AS ratio_pct FROM g
+"""

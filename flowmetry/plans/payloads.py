@@ -29,7 +29,10 @@ def extract_response_fields(spark: SparkSession, tables_dir: str, path: str = EX
 
 def json_path_checks(spark: SparkSession, tables_dir: str, path: str = CHECK_PATH,
                      expected: object = CHECK_EXPECTED) -> DataFrame:
-    """Whether each response's data.status is 'ready'."""
+    """Whether a path in each response matches ``expected``, by default whether data.status is 'ready'.
+
+    ``P.ANYTHING`` asks only whether the path finds anything; None expects a JSON null.
+    """
     return _responses(spark, tables_dir).select(
         "request_id", P.json_path_matches(F.col("content"), path, expected).alias("matched"))
 

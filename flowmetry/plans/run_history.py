@@ -36,6 +36,18 @@ def approx_duration_p95(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_stats.approx_daily_duration_p95(read_table(spark, tables_dir, "task_runs"))
 
 
+def dag_run_duration_p95(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily exact p95 of run duration per pipeline."""
+    return run_stats.daily_run_duration_p95(read_table(spark, tables_dir, "dag_runs"))
+
+
+DAG_RUN_DURATION_P95_SQL = """
+SELECT CAST(end_date AS DATE) AS day, dag_id,
+       quantile_cont((epoch_us(end_date) - epoch_us(start_date)) / 1e6, 0.95) AS p95, count(*) AS runs
+FROM dag_runs WHERE start_date IS NOT NULL AND end_date IS NOT NULL GROUP BY ALL
+"""
+
+
 def queue_time_p95(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily exact p95 of queue time per pool."""
     return run_stats.daily_queue_p95(read_table(spark, tables_dir, "task_runs"))

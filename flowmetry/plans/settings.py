@@ -65,16 +65,21 @@ SELECT environment, entry_key, value, coalesce(layer, 'top') AS layer FROM r WHE
 
 def import_variables(spark: SparkSession, tables_dir: str, env: str = IMPORT_ENV, skip_existing: bool = False,
                      force: bool = True, dry_run: bool = False, output_root: str | None = None) -> DataFrame:
-    """Merge imported variables for one environment; returns the action per key."""
+    """Merge imported variables for one environment; returns the action per key.
+
+    The counts of inserted, updated, skipped and rejected keys are kept in ``reports/variables`` beside the settings.
+    """
     imports, stored = _imports(spark, tables_dir), _stored(spark, tables_dir)
     actions = ST.import_variables(imports, stored, env, skip_existing, force)
     if not dry_run:
-        table = SettingsTable(f"{output_root or scratch_dir(spark, 'settings')}/settings")
+        root = output_root or scratch_dir(spark, "settings")
+        table = SettingsTable(f"{root}/settings")
         base = table.publish(stored)
         changed = actions.where(F.col("action").isin("insert", "update"))
         upserts = changed.select("entry_key", F.lit("variable").alias("kind"), "value",
                                  F.current_timestamp().alias("updated_at"))
-        kept = base.join(changed.select("entry_key"), "entry_key", "left_anti")
+        kept = base.join(upserts.select("kind", "entry_key"), ["kind", "entry_key"], "left_anti")
+        import_report(actions, imports).write.mode("append").parquet(f"{root}/reports/variables")
         table.publish(kept.unionByName(upserts, allowMissingColumns=True).select(*ST.SETTINGS_COLUMNS))
     return actions
 
@@ -175,7 +180,7 @@ def import_connections(spark: SparkSession, tables_dir: str, env: str = IMPORT_E
         changed = valid.where(F.col("action").isin("insert", "update"))
         upserts = changed.select("entry_key", F.lit("connection").alias("kind"), *ST.CONNECTION_FIELDS,
                                  F.current_timestamp().alias("updated_at"))
-        kept = base.join(changed.select("entry_key"), "entry_key", "left_anti")
+        kept = base.join(upserts.select("kind", "entry_key"), ["kind", "entry_key"], "left_anti")
         table.publish(kept.unionByName(upserts, allowMissingColumns=True).select(*ST.SETTINGS_COLUMNS))
     return valid
 

@@ -9,6 +9,7 @@ read one header at a time and stacked by column name.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,11 @@ def _blank_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def is_csv(name: str) -> bool:
+    """Whether a file name says CSV, in any case and compressed or not."""
+    return re.search(r"\.csv(\.(gz|bz2|zst|snappy|lz4|deflate))?$", name, re.IGNORECASE) is not None
+
+
 def csv_files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     """The CSV files directly in ``folder`` grouped by their header line.
 
@@ -38,12 +44,15 @@ def csv_files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration())
     groups: dict[str, list[str]] = {}
     for status in fs.listStatus(root):
         path = status.getPath()
-        if status.isDirectory() or not path.getName().endswith(".csv") or status.getLen() == 0:
+        if status.isDirectory() or not is_csv(path.getName()) or status.getLen() == 0:
             continue
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+        codec = codecs.getCodec(path)
+        stream = codec.createInputStream(fs.open(path)) if codec else fs.open(path)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         try:
             header = reader.readLine() or ""
         finally:
@@ -63,10 +72,12 @@ def read_csv_files(spark: SparkSession, paths: list[str] | str, infer_types: boo
     paths = [paths] if isinstance(paths, str) else list(paths)
     groups: list[list[str]] = []
     for p in paths:
-        if p.endswith(".csv"):
+        if is_csv(p):
             groups.append([p])
         else:
             groups.extend(csv_files_by_header(spark, p).values())
+    if not groups:
+        raise FileNotFoundError(f"no CSV files with rows in {', '.join(paths)}")
     frames = []
     for group in groups:
         raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')

@@ -61,62 +61,67 @@ def trailing_stream(stream: DataFrame, range_seconds: int = 300, step_seconds: i
     return windows.select("series_key", F.col("window.end").alias("window_end"), "avg", "samples")
 
 
-TRANSITION_SCHEMA = "series_key string, ts timestamp, transition string"
-STATE_SCHEMA = ("last_us long, last_breach boolean, run_start_us long, fired boolean, step_us long")
+TRANSITION_SCHEMA = "series_key string, severity string, ts timestamp, transition string"
+STATE_SCHEMA = ("last_us long, last_breach boolean, run_start_us long, fired boolean, step_us long, "
+                "held_us array<long>, held_values array<double>")
 
 
 def _transitions(rules: dict[str, A.Rule]):
+    """Apply a series' samples to its alert state in time order.
+
+    A sample is held in the state until the watermark has passed it: until then an earlier one may still arrive.
+    """
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rule = rules[key[0]]
-        series_key = key[1]
-        pdf = pd.concat(list(batches), ignore_index=True)
-        ts = pd.to_datetime(pdf["ts"], utc=True).dt.tz_convert(None)
-        t_us = ts.to_numpy().astype("datetime64[us]").astype("int64")
-        pdf = pd.DataFrame({"t": t_us, "v": pdf["value"].to_numpy()})
-        pdf = pdf.groupby("t", as_index=False)["v"].max().sort_values("t")
-        if state.exists:
-            last, last_breach, run_start, fired, gap_min = state.get
-        else:
-            last, last_breach, run_start, fired, gap_min = None, False, None, False, None
+        rule, series_key = rules[key[0]], key[1]
+        last, last_breach, run_start, fired, gap_most, held_us, held_values = (
+            state.get if state.exists else (None, False, None, False, None, [], []))
+        held = dict(zip(held_us, held_values, strict=True))
+        for pdf in batches:
+            ts = pd.to_datetime(pdf["ts"], utc=True).dt.tz_convert(None).to_numpy().astype("datetime64[us]").astype("int64")
+            for t, v in zip(ts.tolist(), pdf["value"].tolist(), strict=True):
+                held[t] = max(v, held.get(t, v))
+            if len(pdf) and pd.notna(pdf["step_us"].iloc[0]):
+                gap_most = int(pdf["step_us"].iloc[0])
+        passed = state.getCurrentWatermarkMs() * 1000
         hold = rule.hold_seconds * 1_000_000
         out = []
-        for t, v in zip(pdf["t"].tolist(), pdf["v"].tolist()):
-            if last is not None and t <= last:
-                continue
+        for t in sorted(t for t in held if t <= passed):
+            v = held.pop(t)
             breach = (v > rule.threshold) if rule.comparison == ">" else (v < rule.threshold)
-            gap = None if last is None else t - last
-            if gap is not None:
-                gap_min = gap if gap_min is None else min(gap_min, gap)
-            continues = bool(breach and last_breach and gap is not None and gap <= gap_min)
+            continues = bool(breach and last_breach and last is not None and gap_most is not None and t - last <= gap_most)
             if fired and not continues:
-                out.append((series_key, t, "resolved"))
+                out.append((t, "resolved"))
                 fired = False
             run_start = (run_start if continues else t) if breach else None
             if breach and not fired and t - run_start >= hold:
-                out.append((series_key, t, "firing"))
+                out.append((t, "firing"))
                 fired = True
             last, last_breach = t, bool(breach)
-        state.update((last, last_breach, run_start, fired, gap_min))
+        state.update((last, last_breach, run_start, fired, gap_most, list(held), list(held.values())))
+        if held:
+            state.setTimeoutTimestamp(max(min(held) // 1000 + 1, passed // 1000 + 1))
         if out:
-            frame = pd.DataFrame(out, columns=["series_key", "t", "transition"])
-            yield pd.DataFrame({"series_key": frame["series_key"],
-                                "ts": pd.to_datetime(frame["t"], unit="us", utc=True),
-                                "transition": frame["transition"]})
+            frame = pd.DataFrame(out, columns=["t", "transition"])
+            yield pd.DataFrame({"series_key": series_key, "severity": rule.severity,
+                                "ts": pd.to_datetime(frame["t"], unit="us", utc=True), "transition": frame["transition"]})
     return step
 
 
-def alert_transition_stream(stream: DataFrame, rules: list[A.Rule]) -> DataFrame:
-    """Firing and resolved transitions per (rule, series), kept as state and applied in time order."""
+def alert_transition_stream(stream: DataFrame, steps: DataFrame, rules: list[A.Rule]) -> DataFrame:
+    """Firing and resolved transitions per (rule, series), kept as state and applied in time order.
+
+    ``steps`` has each series' scrape step from its stored history (series_key, step_us): a longer gap ends an episode.
+    """
     usable = stream.where(~F.isnan("value"))
     matching = F.array(*[F.when((F.col("metric") == r.metric) & S.match_labels(r.equal, r.regex), F.lit(r.name))
                          for r in rules])
     tagged = (usable.select(F.explode(F.filter(matching, lambda x: x.isNotNull())).alias("rule"),
-                            S.series_key().alias("series_key"), "ts", "value"))
+                            S.series_key().alias("series_key"), "ts", "value").join(steps, "series_key", "left"))
     by_name = {r.name: r for r in rules}
     return tagged.groupBy("rule", "series_key").applyInPandasWithState(
-        _transitions(by_name), TRANSITION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        _transitions(by_name), TRANSITION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def read_transitions(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The transitions a stream has written; rules changing state at the same sample count once."""
-    return spark.read.parquet(output_dir).select("series_key", "ts", "transition").distinct()
+    """The transitions a stream has written."""
+    return spark.read.parquet(output_dir).select("series_key", "severity", "ts", "transition")

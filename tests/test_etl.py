@@ -63,32 +63,29 @@ def test_sync_fails_without_rows(spark, data_root):
         etl.hourly_sync(spark, f"{data_root}/sf0.01", dt.date(2025, 1, 1))
 
 
-def test_calendar_golden_values(spark):
-    rows = [("2023-01-15",), ("2023-01-31",), ("2023-12-31",), ("2023-02-01",), ("2023-04-10",),
-            ("2024-02-15",), ("2023-1-5",), ("not a date",), ("2023-02-30",)]
-    df = spark.createDataFrame(rows, "ds string")
-    got = {r.ds: r for r in df.select(
-        "ds", D.ds_format("ds", "%Y-%m-%d", "%m/%d/%Y").alias("f"), D.ds_format("ds", "%Y-%m-%d", "%b %d, %Y").alias("b"),
-        D.ds_add("ds", 5).alias("p5"), D.ds_add("ds", 1).alias("p1"), D.ds_subtract("ds", 5).alias("m5"),
-        D.month_start("ds").alias("ms"), D.month_end("ds").alias("me")).collect()}
-    assert got["2023-01-15"].f == "01/15/2023" and got["2023-01-15"].b == "Jan 15, 2023"
-    assert got["2023-01-15"].p5 == "2023-01-20" and got["2023-01-15"].m5 == "2023-01-10"
-    assert got["2023-01-31"].p1 == "2023-02-01" and got["2023-12-31"].p1 == "2024-01-01"
-    assert got["2023-12-31"].ms == "2023-12-01" and got["2023-02-01"].me == "2023-02-28"
-    assert got["2023-04-10"].me == "2023-04-30" and got["2024-02-15"].me == "2024-02-29"
-    assert got["2023-1-5"].f == "01/05/2023"
-    assert got["not a date"].p5 == "not a date" and got["2023-02-30"].me == "2023-02-30"
-    back = spark.createDataFrame([("01/15/2023",)], "ds string").select(
-        D.ds_format("ds", "%m/%d/%Y", "%Y-%m-%d").alias("x")).first().x
-    assert back == "2023-01-15"
-
-
-def test_fiscal_quarter_golden_values(spark):
-    df = spark.createDataFrame([(dt.date(2023, 1, 15),), (dt.date(2023, 4, 15),), (dt.date(2023, 6, 15),)], "d date")
-    jan = {r.d: r.q for r in df.select("d", D.fiscal_quarter(F.col("d"), 1).alias("q")).collect()}
-    jul = {r.d: r.q for r in df.select("d", D.fiscal_quarter(F.col("d"), 7).alias("q")).collect()}
-    assert jan[dt.date(2023, 1, 15)].quarter == 1 and jan[dt.date(2023, 4, 15)].quarter == 2
-    assert jan[dt.date(2023, 1, 15)].quarter_start == dt.date(2023, 1, 1)
-    assert jan[dt.date(2023, 1, 15)].quarter_end == dt.date(2023, 3, 31)
-    assert jul[dt.date(2023, 1, 15)].quarter == 3 and jul[dt.date(2023, 6, 15)].quarter == 4
-    assert jul[dt.date(2023, 1, 15)].fiscal_year == 2022
+def test_dates_keep_their_format_and_bad_ones_stay(spark):
+    df = spark.createDataFrame([("2027-02-26",), ("2028-02-28",), ("2026-11-3",), ("soon",), ("2026-06-31",)], "ds string")
+    got = [tuple(r) for r in df.select(D.ds_add("ds", 3), D.ds_subtract("ds", 60), D.month_start("ds"), D.month_end("ds"),
+                                       D.ds_format("ds", "%Y-%m-%d", "%d.%m.%Y")).collect()]
+    assert got == [("2027-03-01", "2026-12-28", "2027-02-01", "2027-02-28", "26.02.2027"),
+                   ("2028-03-02", "2027-12-30", "2028-02-01", "2028-02-29", "28.02.2028"),
+                   ("2026-11-06", "2026-09-04", "2026-11-01", "2026-11-30", "03.11.2026"),
+                   ("soon",) * 5, ("2026-06-31",) * 5]
+
+
+@pytest.mark.parametrize("start_month", [1, 2, 10])
+def test_fiscal_quarters_tile_the_year(spark, start_month):
+    days = spark.sql("select explode(sequence(date'2027-01-01', date'2028-12-31')) as d")
+    for r in days.select("d", D.fiscal_quarter(F.col("d"), start_month).alias("q")).collect():
+        months = (r.d.year * 12 + r.d.month - start_month)
+        assert (r.q.fiscal_year, r.q.quarter) == (months // 12 if start_month > 1 else r.d.year, months % 12 // 3 + 1)
+        assert r.q.quarter_start <= r.d <= r.q.quarter_end and r.q.quarter_start.day == 1
+
+
+def test_line_breaks_in_a_memo_do_not_split_rows(spark, tmp_path):
+    line = ("landing/ledger/2026/02/15/a.csv", 1, "2026-02-15", 2.0, 1.0, "1", "2026-02-16", "north")
+    rows = [(*line, "two\nlines"), (*line[:1], 2, *line[2:], "plain")]
+    spark.createDataFrame(rows, "source_file string, id bigint, data_date string, revenue double, cost double, tax_amount string, "
+                                "settle_date string, region string, memo string").write.parquet(f"{tmp_path}/etl_rows.parquet")
+    record = etl.etl_reconcile(spark, str(tmp_path), dt.date(2026, 2, 15)).first()
+    assert (record.file_rows, record.output_rows, record.passed) == (2, 2, True)

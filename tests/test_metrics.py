@@ -21,6 +21,7 @@ CASES = [
     (m.throttle_alerts, m.THROTTLE_ALERTS_SQL),
     (m.incident_sessions, m.INCIDENT_SESSIONS_SQL),
     (m.policy_state, m.POLICY_STATE_SQL),
+    (m.series_ratio, m.SERIES_RATIO_SQL),
 ]
 
 

@@ -1,13 +1,17 @@
 """Run-history jobs against their SQL statements, on the regular and the odd export."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from flowmetry.operators.run_stats import INSTANCE_KEYS, slowest_tasks
 from flowmetry.plans import run_history as rh
+from flowmetry.sources.tables import read_table
 from tests.oracle import assert_same
 
 CASES = [
     (rh.task_duration_p95, rh.TASK_DURATION_P95_SQL),
     (rh.queue_time_p95, rh.QUEUE_TIME_P95_SQL),
+    (rh.dag_run_duration_p95, rh.DAG_RUN_DURATION_P95_SQL),
     (rh.slowest_tasks, rh.SLOWEST_TASKS_SQL),
     (rh.most_failing_dags, rh.MOST_FAILING_DAGS_SQL),
     (rh.retry_counts, rh.RETRY_COUNTS_SQL),
@@ -32,6 +36,19 @@ def test_matches_sql(spark, data_root, folder, job, sql):
 
 def test_approx_p95_within_rank_bound(spark, data_root):
     tables = f"{data_root}/sf0.1"
-    approx = {(r.day, r.dag_id): (r.p95, r.attempts) for r in rh.approx_duration_p95(spark, tables).collect()}
-    exact = {(r.day, r.dag_id): r.attempts for r in rh.task_duration_p95(spark, tables).collect()}
-    assert {k: v[1] for k, v in approx.items()} == exact
+    groups = {}
+    for r in read_table(spark, tables, "task_runs").where("duration is not null").distinct().selectExpr("to_date(end_date) d", "dag_id", "duration").collect():
+        groups.setdefault((r.d, r.dag_id), []).append(r.duration)
+    for r in rh.approx_duration_p95(spark, tables).collect():
+        values = sorted(groups.pop((r.day, r.dag_id)))
+        wanted = 0.95 * (len(values) - 1)
+        assert r.attempts == len(values)
+        assert min(abs(i - wanted) for i, v in enumerate(values) if v == r.p95) <= max(0.01 * len(values), abs(round(wanted) - wanted)) + 1e-9
+    assert not groups
+
+
+def test_slowest_tasks_with_a_duration_that_is_no_number(spark):
+    rows = [(f"t{i}", float(i)) for i in range(3)] + [("t3", float("nan"))]
+    keys = [F.lit("x").alias(c) if c != "task_id" else F.col(c) for c in INSTANCE_KEYS]
+    runs = spark.createDataFrame(rows, "task_id string, duration double").select(*keys, "duration", F.lit("success").alias("state"))
+    assert [r.task_id for r in slowest_tasks(runs, 3).orderBy("rank").collect()] == ["t3", "t2", "t1"]
