@@ -246,3 +246,28 @@ def constraint_violations(dag_runs: DataFrame, task_runs: DataFrame) -> DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def hourly_pool_load(task_runs: DataFrame) -> DataFrame:
+    """Peak and mean of attempts running and queued at once, per pool and UTC hour that any of them touches.
+
+    Each span is cut at full hours; within an hour, starts and ends are summed per moment before they are put in order,
+    and an end counts with the starts of the same moment, so attempts that follow each other don't overlap.
+    """
+    hour = 3_600_000_000
+    queued = F.struct(F.lit("queued").alias("kind"), F.unix_micros("queued_at").alias("begin"), F.unix_micros("start_date").alias("end"))
+    running = F.struct(F.lit("running").alias("kind"), F.unix_micros("start_date").alias("begin"), F.unix_micros("end_date").alias("end"))
+    spans = task_runs.dropDuplicates().select("pool", F.explode(F.array(queued, running)).alias("s")).select("pool", "s.*").where("begin < end")
+    hours = F.sequence(F.floor(F.col("begin") / hour), F.floor((F.col("end") - 1) / hour))
+    cut = spans.withColumn("hour", F.explode(hours)).select(
+        "pool", "hour", "kind", F.greatest("begin", F.col("hour") * hour).alias("begin"), F.least("end", (F.col("hour") + 1) * hour).alias("end"))
+    moments = cut.select("pool", "hour", "kind", F.explode(F.array(
+        F.struct(F.col("begin").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))).alias("m"))
+    summed = moments.groupBy("pool", "hour", "kind", "m.at").agg(F.sum("m.change").alias("change"))
+    # The attempts of an hour last as long as the sum of all ends less the sum of all begins.
+    at_once = F.sum("change").over(Window.partitionBy("pool", "hour", "kind").orderBy("at"))
+    loads = summed.withColumn("at_once", at_once).groupBy("pool", "hour").agg(*(
+        x for kind in ("running", "queued") for x in (
+            F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("at_once"))), F.lit(0)).alias(f"peak_{kind}"),
+            F.coalesce(F.sum(F.when(F.col("kind") == kind, -F.col("change") * (F.col("at") - F.col("hour") * hour))) / hour, F.lit(0.0)).alias(f"mean_{kind}"))))
+    return loads.select(F.timestamp_micros(F.col("hour") * hour).alias("hour"), "pool", "peak_running", "peak_queued", "mean_running", "mean_queued")

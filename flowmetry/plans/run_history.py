@@ -48,6 +48,29 @@ FROM dag_runs WHERE start_date IS NOT NULL AND end_date IS NOT NULL GROUP BY ALL
 """
 
 
+def pool_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly peak and mean of running and queued attempts per pool, for sizing the pools."""
+    return run_stats.hourly_pool_load(read_table(spark, tables_dir, "task_runs"))
+
+
+POOL_LOAD_SQL = """
+WITH t AS (SELECT DISTINCT * FROM task_runs),
+s AS (SELECT pool, 'running' AS kind, epoch_us(start_date) AS b, epoch_us(end_date) AS e FROM t
+      UNION ALL SELECT pool, 'queued', epoch_us(queued_at), epoch_us(start_date) FROM t),
+h AS (SELECT pool, kind, b, e, unnest(range(b // 3600000000, (e - 1) // 3600000000 + 1)) AS h FROM s WHERE b < e),
+c AS (SELECT pool, kind, h, greatest(b, h * 3600000000) AS b, least(e, (h + 1) * 3600000000) AS e FROM h),
+n AS (SELECT x.pool, x.kind, x.h, x.b, count(*) AS n
+      FROM (SELECT DISTINCT pool, kind, h, b FROM c) x JOIN c y ON x.pool = y.pool AND x.kind = y.kind AND x.h = y.h AND y.b <= x.b AND x.b < y.e
+      GROUP BY ALL),
+p AS (SELECT pool, h, coalesce(max(n) FILTER (WHERE kind = 'running'), 0) AS peak_running,
+             coalesce(max(n) FILTER (WHERE kind = 'queued'), 0) AS peak_queued FROM n GROUP BY ALL),
+m AS (SELECT pool, h, coalesce(sum(e - b) FILTER (WHERE kind = 'running'), 0) / 3600000000 AS mean_running,
+             coalesce(sum(e - b) FILTER (WHERE kind = 'queued'), 0) / 3600000000 AS mean_queued FROM c GROUP BY ALL)
+SELECT make_timestamp(CAST(h * 3600000000 AS BIGINT)) AS hour, pool, peak_running, peak_queued, mean_running, mean_queued
+FROM p JOIN m USING (pool, h)
+"""
+
+
 def queue_time_p95(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily exact p95 of queue time per pool."""
     return run_stats.daily_queue_p95(read_table(spark, tables_dir, "task_runs"))

@@ -12,6 +12,7 @@ CASES = [
     (rh.task_duration_p95, rh.TASK_DURATION_P95_SQL),
     (rh.queue_time_p95, rh.QUEUE_TIME_P95_SQL),
     (rh.dag_run_duration_p95, rh.DAG_RUN_DURATION_P95_SQL),
+    (rh.pool_load, rh.POOL_LOAD_SQL),
     (rh.slowest_tasks, rh.SLOWEST_TASKS_SQL),
     (rh.most_failing_dags, rh.MOST_FAILING_DAGS_SQL),
     (rh.retry_counts, rh.RETRY_COUNTS_SQL),
