@@ -54,7 +54,7 @@ def _n_digits(low: int, high: int):
 ALWAYS = {
     "email": (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", None),
     "ip": (r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".",
-           lambda hit: hit.rlike(r"^0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])){3}$")),
+           lambda hit: hit.rlike(r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])){3}$")),
     "card": (r"[0-9](?:[ -]?[0-9])++", "", lambda hit: F.when(_n_digits(16, 19)(hit), luhn(_digits(hit))).otherwise(False)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", "+", _n_digits(8, 15)),
 }

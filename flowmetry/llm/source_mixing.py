@@ -45,7 +45,7 @@ def _share_out(nodes: DataFrame, parents: list[str], order: str) -> DataFrame:
 def leaf_budgets(leaves: DataFrame, budget: float | None, epochs: int, domains: Mapping[str, float], languages: Mapping[str, float], sources: Mapping[str, float]) -> DataFrame:
     """``leaves`` (domain, language, source, ``tokens``) with the ``budget`` of tokens of each; by default as many as there are.
 
-    Values without a given weight have weight 1. Leaves without tokens get nothing.
+    Values without a given weight have weight 1. Leaves without tokens or with a weight of 0 get nothing.
     """
     leaves = leaves.where("tokens > 0").withColumn("capacity", F.col("tokens") * float(epochs))
     total = F.lit(float(budget)) if budget is not None else F.sum("tokens")
@@ -53,7 +53,7 @@ def leaf_budgets(leaves: DataFrame, budget: float | None, epochs: int, domains:
     for depth, weights in enumerate((domains, languages, sources)):
         parents, level = list(LEVELS[:depth]), LEVELS[depth]
         children = leaves.groupBy(*parents, level).agg(F.sum("capacity").alias("capacity"), F.sum("tokens").alias("tokens"))
-        children = children.withColumn("weight", _weights(F.col(level), weights, 1.0))
+        children = children.withColumn("weight", _weights(F.col(level), weights, 1.0)).where("weight > 0")
         joined = children.join(nodes, parents) if parents else children.crossJoin(F.broadcast(nodes))  # one row
         nodes = _share_out(joined, parents or [F.lit(0)], level).select(*parents, level, "budget", *(["tokens"] if depth == 2 else []))
     return nodes
