@@ -170,7 +170,7 @@ def tagged_breaches(samples: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def rule_episodes(samples: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Firing episodes of several rules, with the rule name and its severity."""
+    """Firing episodes of several rules, with the rule name, its severity and the first sample of the breach."""
     severity = F.create_map(*[x for r in rules for x in (F.lit(r.name), F.lit(r.severity))])
     runs = tagged_breaches(samples, rules)
     return (runs.where(F.col("state") == "firing")
@@ -178,7 +178,7 @@ def rule_episodes(samples: DataFrame, rules: list[Rule]) -> DataFrame:
             .agg(F.min("ts").alias("since"), F.max("ts").alias("until"),
                  F.first(S.label("environment")).alias("environment"))
             .select("series_key", F.lit("firing").alias("state"), "since",
-                    severity[F.col("rule")].alias("severity"), "until", "environment", "rule"))
+                    severity[F.col("rule")].alias("severity"), "until", "environment", "rule", "run_start"))
 
 
 def transitions(breaches: DataFrame) -> DataFrame:

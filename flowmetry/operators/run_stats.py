@@ -8,9 +8,13 @@ two-pass exact method of :mod:`flowmetry.operators.quantiles`.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowmetry.operators.ordered import time_chunk, with_previous, with_running_max
 from flowmetry.operators.quantiles import exact_percentile
 
 INSTANCE_KEYS = ["dag_id", "task_id", "run_id", "map_index"]
@@ -271,3 +275,42 @@ def hourly_pool_load(task_runs: DataFrame) -> DataFrame:
             F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("at_once"))), F.lit(0)).alias(f"peak_{kind}"),
             F.coalesce(F.sum(F.when(F.col("kind") == kind, -F.col("change") * (F.col("at") - F.col("hour") * hour))) / hour, F.lit(0.0)).alias(f"mean_{kind}"))))
     return loads.select(F.timestamp_micros(F.col("hour") * hour).alias("hour"), "pool", "peak_running", "peak_queued", "mean_running", "mean_queued")
+
+
+def dag_recovery(dag_runs: DataFrame) -> DataFrame:
+    """Every streak of failed runs of a pipeline, and the success that ended it.
+
+    All runs after the same success, up to and including the next one, form a group: a streak and its end.
+    """
+    runs = dag_runs.where(F.col("state").isin("success", "failed")).select(
+        "dag_id", "id", "execution_date", "end_date", (F.col("state") == "failed").alias("failed"),
+        F.struct("execution_date", "id").alias("place"), time_chunk(F.col("execution_date")).alias("chunk"))
+    succeeded = runs.withColumn("success", F.when(~F.col("failed"), F.col("place")))
+    latest = with_running_max(succeeded, ["dag_id"], "place", "success", "chunk", "latest")
+    grouped = with_previous(latest, ["dag_id"], "place", ["latest"], "chunk").groupBy("dag_id", "prev_latest")
+    run = F.struct("id", "execution_date", "end_date")
+    streaks = grouped.agg(F.count_if("failed").alias("failed_runs"),
+                          F.min_by(F.when(F.col("failed"), run), F.when(F.col("failed"), F.col("place"))).alias("first"),
+                          F.max(F.when(~F.col("failed"), run)).alias("recovered"))
+    return streaks.where("failed_runs > 0").select(
+        "dag_id", F.col("first.id").alias("first_failed_id"), F.col("first.execution_date").alias("failed_from"), "failed_runs",
+        F.col("recovered.id").alias("recovered_id"), seconds_between(F.col("first.end_date"), F.col("recovered.end_date")).alias("recovery_seconds"))
+
+
+def task_state_changes(task_runs: DataFrame) -> DataFrame:
+    """Per export day, the task instances whose current observation is new or differs from that of the day before.
+
+    Each day's best observation is found first, so an instance holds one row per day when its days are put in order.
+    """
+    compared = ["try_number", "state", "end_date", "duration"]
+    duration = F.when(~F.isnan("duration"), F.col("duration"))
+    seen = F.struct("try_number", "recorded_at", F.col("state").isNotNull().alias("known"), "end_date", duration.alias("duration"), "state")
+    daily = task_runs.groupBy(*INSTANCE_KEYS, F.to_date("recorded_at").alias("day")).agg(F.max(seen).alias("seen"))
+    days = Window.partitionBy(*INSTANCE_KEYS).orderBy("day")
+    current = daily.withColumn("seen", F.max("seen").over(days.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    current = current.withColumn("before", F.lag("seen").over(days))
+    same = reduce(and_, (F.col(f"seen.{c}").eqNullSafe(F.col(f"before.{c}")) for c in compared))
+    change = F.when(F.col("before").isNull(), "added").when(~same, "changed")
+    return current.withColumn("change", change).where("change is not null").select(
+        "day", *INSTANCE_KEYS, "change", *(f"seen.{c}" for c in compared),
+        F.col("before.try_number").alias("previous_try_number"), F.col("before.state").alias("previous_state"))

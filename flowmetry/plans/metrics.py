@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowmetry.operators import alerting as A
@@ -357,3 +357,41 @@ g AS (SELECT bucket_start, group_value, coalesce(sum(contrib) FILTER (WHERE metr
              sum(contrib) AS denominator FROM q GROUP BY ALL)
 SELECT *, CASE WHEN denominator <> 0 THEN numerator / denominator * 100 END AS ratio_pct FROM g
 """
+
+
+def _with_hour_before(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Hourly rows (``hour`` counts from the epoch) with ``before``: ``value`` of the same keys in the hour just before, or null."""
+    both = rows.select(*keys, F.explode(F.array(
+        F.struct("hour", F.col(value).alias("now"), F.lit(None).alias("before")),
+        F.struct((F.col("hour") + 1).alias("hour"), F.lit(None).alias("now"), F.col(value).alias("before")))).alias("x")).select(*keys, "x.*")
+    merged = both.groupBy(*keys, "hour").agg(F.max("now").alias(value), F.max("before").alias("before"))
+    return merged.where(F.col(value).isNotNull())
+
+
+def duration_trend_alerts(spark: SparkSession, tables_dir: str, climb: float = 300.0, least_tasks: int = 3) -> DataFrame:
+    """Hourly change of each task's duration, and whether at least three tasks keep climbing by over 300 seconds an hour."""
+    cleaned = S.clean(S.pick(_samples(spark, tables_dir), "task_duration_seconds"))
+    hour = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)).cast("long")
+    last = cleaned.groupBy("series_key", S.CHUNK, hour.alias("hour")).agg(
+        F.max_by("value", "ts").alias("value"), F.first(S.label("dag_id")).alias("dag_id"), F.first(S.label("task_id")).alias("task_id"))
+    changes = _with_hour_before(last, ["series_key", "dag_id", "task_id"], "value").where("before is not null")
+    tasks = changes.groupBy("hour", "dag_id", "task_id").agg(F.avg(F.col("value") - F.col("before")).alias("mean_change"))
+    trend = _with_hour_before(tasks, ["dag_id", "task_id"], "mean_change")
+    trend = trend.withColumn("rising", (F.col("mean_change") > climb) & F.coalesce(F.col("before") > climb, F.lit(False)))
+    # One row per task and hour is left, so an hour's tasks fit one window.
+    rising_tasks = F.count_if("rising").over(Window.partitionBy("hour"))
+    return trend.select(F.timestamp_seconds(F.col("hour") * 3600).alias("bucket_start"), "dag_id", "task_id", "mean_change", "rising",
+                        rising_tasks.alias("rising_tasks"), (rising_tasks >= least_tasks).alias("firing"))
+
+
+DURATION_TREND_ALERTS_SQL = f"""WITH {CLEAN_SAMPLES_SQL},
+h AS (SELECT series_key, any_value(labels) AS labels, {_bucket_sql(3600)} AS bucket_start, arg_max(value, ts) AS v
+      FROM c WHERE metric = 'task_duration_seconds' GROUP BY ALL),
+t AS (SELECT a.bucket_start, a.labels['dag_id'] AS dag_id, a.labels['task_id'] AS task_id, avg(a.v - b.v) AS mean_change
+      FROM h a JOIN h b ON a.series_key = b.series_key AND a.bucket_start = b.bucket_start + INTERVAL 1 HOUR GROUP BY ALL),
+r AS (SELECT t.*, t.mean_change > 300 AND coalesce(p.mean_change > 300, false) AS rising
+      FROM t LEFT JOIN t p ON p.dag_id IS NOT DISTINCT FROM t.dag_id AND p.task_id IS NOT DISTINCT FROM t.task_id
+                          AND t.bucket_start = p.bucket_start + INTERVAL 1 HOUR)
+SELECT *, count(*) FILTER (WHERE rising) OVER w AS rising_tasks, count(*) FILTER (WHERE rising) OVER w >= 3 AS firing
+FROM r WINDOW w AS (PARTITION BY bucket_start)
+"""

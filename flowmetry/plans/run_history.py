@@ -276,3 +276,41 @@ FROM (SELECT *, 'task failed after ' || try_number || ' of ' || max_tries || ' t
                 || coalesce(hostname, 'unknown') AS t
       FROM (SELECT DISTINCT * FROM task_runs WHERE state = 'failed'))
 """
+
+
+def dag_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each pipeline stayed broken: its streaks of failed runs and the successes that ended them."""
+    return run_stats.dag_recovery(read_table(spark, tables_dir, "dag_runs"))
+
+
+DAG_RECOVERY_SQL = """
+WITH r AS (SELECT *, count(*) FILTER (WHERE state = 'success') OVER (PARTITION BY dag_id ORDER BY execution_date, id) AS successes
+           FROM dag_runs WHERE state IN ('success', 'failed')),
+f AS (SELECT dag_id, successes, arg_min(id, (execution_date, id)) AS first_failed_id, min(execution_date) AS failed_from, count(*) AS failed_runs
+      FROM r WHERE state = 'failed' GROUP BY dag_id, successes)
+SELECT f.dag_id, first_failed_id, failed_from, failed_runs, s.id AS recovered_id, epoch_us(s.end_date - b.end_date) / 1e6 AS recovery_seconds
+FROM f JOIN r b ON b.id = first_failed_id
+LEFT JOIN r s ON s.state = 'success' AND s.dag_id = f.dag_id AND s.successes = f.successes + 1
+"""
+
+
+def task_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily change feed of the task history: instances that are new or changed in each day's export."""
+    return run_stats.task_state_changes(read_table(spark, tables_dir, "task_runs"))
+
+
+TASK_STATE_CHANGES_SQL = """
+WITH r AS (SELECT dag_id, task_id, run_id, map_index, try_number, recorded_at, state, end_date,
+                  CASE WHEN CAST(duration AS VARCHAR) NOT LIKE '%nan' THEN duration END AS duration FROM task_runs),
+d AS (SELECT DISTINCT dag_id, task_id, run_id, map_index, CAST(recorded_at AS DATE) AS day FROM r),
+o AS (SELECT d.day, r.* FROM d JOIN r USING (dag_id, task_id, run_id, map_index) WHERE CAST(r.recorded_at AS DATE) <= d.day
+      QUALIFY row_number() OVER (PARTITION BY dag_id, task_id, run_id, map_index, d.day
+        ORDER BY try_number DESC NULLS LAST, recorded_at DESC, state IS NOT NULL DESC, end_date DESC NULLS LAST, duration DESC NULLS LAST, state DESC NULLS LAST) = 1),
+p AS (SELECT *, lag(try_number) OVER w AS previous_try_number, lag(state) OVER w AS previous_state, lag(end_date) OVER w AS pe,
+             lag(duration) OVER w AS pd, row_number() OVER w AS n
+      FROM o WINDOW w AS (PARTITION BY dag_id, task_id, run_id, map_index ORDER BY day))
+SELECT day, dag_id, task_id, run_id, map_index, CASE WHEN n = 1 THEN 'added' ELSE 'changed' END AS change,
+       try_number, state, end_date, duration, previous_try_number, previous_state
+FROM p WHERE n = 1 OR try_number IS DISTINCT FROM previous_try_number OR state IS DISTINCT FROM previous_state
+          OR end_date IS DISTINCT FROM pe OR duration IS DISTINCT FROM pd
+"""

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["task_runs", "dag_runs", "metric_samples", "etl_rows", "object_listing", "sync_rows",
+TABLES = ["task_runs", "dag_runs", "metric_samples", "health_samples", "etl_rows", "object_listing", "sync_rows",
           "report_rows", "http_responses", "dag_findings", "config_entries", "config_imports",
           "backup_manifests"]
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from flowmetry.plans import health
 from flowmetry.plans import metrics as m
 from tests.oracle import assert_same
 
@@ -22,6 +23,9 @@ CASES = [
     (m.incident_sessions, m.INCIDENT_SESSIONS_SQL),
     (m.policy_state, m.POLICY_STATE_SQL),
     (m.series_ratio, m.SERIES_RATIO_SQL),
+    (m.duration_trend_alerts, m.DURATION_TREND_ALERTS_SQL),
+    (health.component_down_alerts, health.COMPONENT_DOWN_ALERTS_SQL),
+    (health.component_uptime, health.COMPONENT_UPTIME_SQL),
 ]
 
 

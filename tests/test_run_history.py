@@ -13,6 +13,8 @@ CASES = [
     (rh.queue_time_p95, rh.QUEUE_TIME_P95_SQL),
     (rh.dag_run_duration_p95, rh.DAG_RUN_DURATION_P95_SQL),
     (rh.pool_load, rh.POOL_LOAD_SQL),
+    (rh.dag_recovery, rh.DAG_RECOVERY_SQL),
+    (rh.task_state_changes, rh.TASK_STATE_CHANGES_SQL),
     (rh.slowest_tasks, rh.SLOWEST_TASKS_SQL),
     (rh.most_failing_dags, rh.MOST_FAILING_DAGS_SQL),
     (rh.retry_counts, rh.RETRY_COUNTS_SQL),
