@@ -12,13 +12,16 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetry.functions import dates as D
 from flowmetry.operators import cleaning as C
-from flowmetry.session import scratch_dir
+from flowmetry.session import ensure_checkpoint_dir, scratch_dir
 from flowmetry.sinks import writers as W
 from flowmetry.sources.tables import read_table
 
@@ -44,11 +47,11 @@ def day_folder_lines(etl_rows: DataFrame, run_date: dt.date, prefix: str = LANDI
                           & F.col("source_file").rlike("^" + re.escape(folder) + "[^/]+$"))
 
 
-def clean_ledger(lines: DataFrame, run_date: dt.date | DataFrame, now: dt.datetime) -> DataFrame:
-    """Dedupe (ignoring the file name), fill, convert, derive and stamp one day's lines."""
+def clean_ledger(lines: DataFrame, run_date: dt.date | Column, now: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Dedupe (ignoring the file name), fill, convert, derive and stamp the lines of one day, or of several told apart by ``keep``."""
     deduped = C.dedupe_rows(lines.drop("source_file"))
     cleaned = C.derive_profit(C.coerce_types(C.fill_by_type(deduped)))
-    return C.add_etl_audit(cleaned, run_date, now).select(*LEDGER_COLUMNS)
+    return C.add_etl_audit(cleaned, run_date, now).select(*LEDGER_COLUMNS, *keep)
 
 
 def _sink_roots(spark: SparkSession, output_root: str | None, name: str) -> dict[str, str]:
@@ -123,6 +126,65 @@ SELECT DATE '{ETL_RUN_DATE.isoformat()}' AS run_date, (SELECT count(*) FROM l) A
        1.0 AS success_rate, true AS passed
 """
 
+def backfill_lines(etl_rows: DataFrame, first_day: dt.date | None = None, last_day: dt.date | None = None,
+                   prefix: str = LANDING_PREFIX) -> DataFrame:
+    """Lines with the ``day`` that loads them and their ``source``: a day's landed files, or the database where it has none."""
+    def in_range(lines: DataFrame) -> DataFrame:
+        lines = lines.where(F.col("day") >= first_day) if first_day else lines.where("day is not null")
+        return lines.where(F.col("day") <= last_day) if last_day else lines
+
+    folder = F.regexp_extract("source_file", "^" + re.escape(prefix) + r"([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+$", 1)
+    landed = in_range(etl_rows.withColumn("day", F.to_date(D.parse_ymd(folder))))
+    stored = in_range(etl_rows.withColumn("day", F.to_date(D.parse_ymd("data_date"))))
+    days = F.broadcast(landed.select("day").distinct())  # at most one row per calendar day
+    return landed.withColumn("source", F.lit("files")).unionByName(stored.join(days, "day", "left_anti").withColumn("source", F.lit("database")))
+
+
+def run_etl_backfill(spark: SparkSession, tables_dir: str, first_day: dt.date | None = None, last_day: dt.date | None = None,
+                     now: dt.datetime | None = None, output_root: str | None = None) -> dict:
+    """Clean and load every day of a range; returns the sink locations, the days and one reconciliation row per day.
+
+    All days are cleaned together, and each replaces only its own partition of the sinks.
+    """
+    lines = backfill_lines(read_table(spark, tables_dir, "etl_rows"), first_day, last_day)
+    W.refuse_empty(lines, f"backfill from {first_day} to {last_day}")
+    roots = _sink_roots(spark, output_root, "ledger")
+    ensure_checkpoint_dir(spark)
+    cleaned = clean_ledger(lines, F.col("day"), now or _utc_now(), ("day", "source")).checkpoint()
+    days = sorted(r.day for r in cleaned.select("day").distinct().collect())
+    W.replace_day_partitions(cleaned, roots["warehouse"], "parquet")
+    W.replace_day_partitions(cleaned, roots["database"], "orc")
+
+    def write_files(day: dt.date) -> None:
+        W.write_dated_csv(spark.read.parquet(f"{roots['warehouse']}/day={day.isoformat()}"), roots["files"], day)
+
+    with ThreadPoolExecutor(8) as pool:  # one small job per day, several at a time
+        list(pool.map(write_files, days))
+    return {"roots": roots, "days": days, "records": reconcile_days(spark, roots, days, lines, cleaned)}
+
+
+def reconcile_days(spark: SparkSession, roots: dict[str, str], days: list[dt.date], lines: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """For each day the same record as :func:`reconcile`, counted over all days at once."""
+    files = spark.read.option("header", True).option("multiLine", True).csv([W.day_folder(roots["files"], day) for day in days])
+    written_for = F.to_date(F.regexp_extract(F.col("_metadata.file_path"), "([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+$", 1), "yyyy/MM/dd")
+    counted = {"input_rows": lines, "output_rows": cleaned, "warehouse_rows": spark.read.parquet(roots["warehouse"]),
+               "database_rows": spark.read.orc(roots["database"]), "file_rows": files.select(written_for.alias("day"))}
+    tagged = reduce(DataFrame.unionByName, (rows.groupBy("day").count().withColumn("of", F.lit(name)) for name, rows in counted.items()))
+    counts = tagged.where(F.col("day").isin(*days)).groupBy(F.col("day").alias("run_date")).agg(
+        *(F.coalesce(F.sum(F.when(F.col("of") == name, F.col("count"))), F.lit(0)).alias(name) for name in counted))
+    passed = reduce(and_, (F.col(name) == F.col("output_rows") for name in ("warehouse_rows", "database_rows", "file_rows")))
+    return counts.withColumns({"input_to_output_ratio": F.col("output_rows") / F.col("input_rows"),
+                               "success_rate": passed.cast("double"), "passed": passed}).checkpoint()  # before a later run replaces the files
+
+
+def etl_backfill(spark: SparkSession, tables_dir: str, first_day: dt.date | None = None, last_day: dt.date | None = None,
+                 now: dt.datetime | None = None, output_root: str | None = None) -> DataFrame:
+    """Run the ledger ETL for every day of a range and return the rows that the warehouse table holds for them."""
+    run = run_etl_backfill(spark, tables_dir, first_day, last_day, now, output_root)
+    W.append_rows(run["records"], f"{run['roots']['warehouse']}_reconciliation")
+    return spark.read.parquet(run["roots"]["warehouse"]).where(F.col("day").isin(*run["days"])).select(*LEDGER_COLUMNS, "source")
+
+
 # The ledger cleaning rules as SQL (with the run clock as a parameter), used by the tests.
 DAILY_ETL_SQL_TEMPLATE = f"""
 WITH l AS (SELECT DISTINCT id, data_date, revenue, cost, tax_amount, settle_date, region, memo
@@ -145,6 +207,21 @@ FROM f
 """
 
 
+_PARSED_DATE = """CASE WHEN regexp_full_match(trim(data_date), '\\d{4}-\\d{1,2}-\\d{1,2}|\\d{4}/\\d{1,2}/\\d{1,2}')
+  THEN CAST(try_strptime(replace(trim(data_date), '/', '-'), '%Y-%m-%d') AS DATE) END"""
+
+ETL_BACKFILL_SQL_TEMPLATE = f"""
+WITH x AS (SELECT * EXCLUDE source_file, {_PARSED_DATE} AS stored, CAST(try_strptime(regexp_extract(source_file,
+             '^{LANDING_PREFIX}(\\d{{4}}/\\d\\d/\\d\\d)/[^/]+$', 1), '%Y/%m/%d') AS DATE) AS landed FROM etl_rows),
+a AS (SELECT * EXCLUDE (stored, landed), landed AS day, 'files' AS source FROM x WHERE landed IS NOT NULL
+      UNION ALL SELECT * EXCLUDE (stored, landed), stored, 'database' FROM x
+      WHERE stored IS NOT NULL AND stored NOT IN (SELECT landed FROM x WHERE landed IS NOT NULL)),
+l AS (SELECT DISTINCT * FROM a),
+""" + DAILY_ETL_SQL_TEMPLATE[DAILY_ETL_SQL_TEMPLATE.index("f AS ("):].replace(" FROM l)", ", day, source FROM l)").replace(
+    f"DATE '{ETL_RUN_DATE.isoformat()}' AS etl_execution_date", "day AS etl_execution_date").replace(
+    "AS etl_process_timestamp", "AS etl_process_timestamp, source")
+
+
 def fiscal_quarter_totals(spark: SparkSession, tables_dir: str,
                           fiscal_start_month: int = FISCAL_START_MONTH) -> DataFrame:
     """Revenue per fiscal quarter of the ledger lines' data dates (fiscal year starting in July)."""

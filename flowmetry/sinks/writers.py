@@ -33,6 +33,12 @@ def replace_day_partition(df: DataFrame, table_root: str, day: dt.date, fmt: str
     return path
 
 
+def replace_day_partitions(df: DataFrame, table_root: str, fmt: str = "parquet") -> None:
+    """Replace the partitions of all days in column ``day``; other days stay. Large days are written by several tasks."""
+    (df.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").format(fmt).save(table_root))
+
+
 def write_dated_csv(df: DataFrame, root: str, day: dt.date) -> str:
     """Write CSV with a header under ``root/YYYY/MM/DD/``; a rerun overwrites that day only."""
     path = day_folder(root, day)

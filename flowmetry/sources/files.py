@@ -10,14 +10,18 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowmetry.operators.cleaning import union_by_name
+from flowmetry.sinks import writers as W
 
 # Text that pandas-style exports write for a missing value.
-NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "<NA>"]
+NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+               "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 
 def _blank_to_null(df: DataFrame) -> DataFrame:
@@ -35,29 +39,35 @@ def is_csv(name: str) -> bool:
     return re.search(r"\.csv(\.(gz|bz2|zst|snappy|lz4|deflate))?$", name, re.IGNORECASE) is not None
 
 
-def csv_files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """The CSV files directly in ``folder`` grouped by their header line.
+def csv_files_by_header(spark: SparkSession, folder: str, deep: bool = False) -> dict[str, list[str]]:
+    """The CSV files directly in ``folder``, or also below it, grouped by their header line.
 
-    Only the first line of each file is read (on the driver, through the
-    cluster's file system); the rows themselves are read by the executors.
+    Only the first line of each file is read here, many files at a time; the rows are read by the executors.
     """
     jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration())
-    groups: dict[str, list[str]] = {}
-    for status in fs.listStatus(root):
-        path = status.getPath()
-        if status.isDirectory() or not is_csv(path.getName()) or status.getLen() == 0:
-            continue
+    fs = root.getFileSystem(conf)
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+    found, paths = fs.listFiles(root, deep), []
+    while found.hasNext():
+        status = found.next()
+        if is_csv(status.getPath().getName()) and status.getLen() > 0:
+            paths.append(status.getPath())
+
+    def header(path) -> str:
         codec = codecs.getCodec(path)
         stream = codec.createInputStream(fs.open(path)) if codec else fs.open(path)
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         try:
-            header = reader.readLine() or ""
+            return (reader.readLine() or "").strip()
         finally:
             reader.close()
-        groups.setdefault(header.strip(), []).append(path.toString())
+
+    groups: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(16) as pool:
+        for path, line in zip(paths, pool.map(header, paths)):
+            groups.setdefault(line, []).append(path.toString())
     return groups
 
 
@@ -126,14 +136,40 @@ def read_json_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("multiLine", True).json(path)
 
 
-def load_files(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """Read files of one format; CSV skips the header and tolerates quoted newlines and short rows."""
-    if fmt == "csv":
-        return read_csv_files(spark, path)
-    if fmt in ("json", "parquet", "orc"):
-        reader = spark.read.option("multiLine", True) if fmt == "json" else spark.read
-        return reader.format(fmt).load(path)
-    raise ValueError(f"unsupported format {fmt!r}")
+def _typed(rows: DataFrame, columns: str) -> DataFrame:
+    """``source_file`` and the given columns (DDL) in order; absent ones are null, and text that is no value of its type fails."""
+    source = F.col("source_file") if "source_file" in rows.columns else F.col("_metadata.file_path")
+    wanted = [(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in T.StructType.fromDDL(columns)]
+    return rows.select(source.alias("source_file"), *wanted)
+
+
+def load_csv_table(spark: SparkSession, folder: str, columns: str, table_path: str) -> DataFrame:
+    """Replace a table with the rows of all CSV files in and below ``folder``, and return it.
+
+    ``columns`` (DDL) names what to load. Files may have different headers: columns are matched by name, and those a
+    file lacks are null. Fields that are a null token become null, all other text stays as it is. ``source_file`` is the
+    file's path, or the value of a ``source_file=`` folder. Without any row the table is left alone and the load fails.
+    """
+    layouts = csv_files_by_header(spark, folder, deep=True).values()
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("basePath", folder)
+    frames = []
+    for paths in layouts:
+        rows = reader.csv(paths)
+        frames.append(_typed(rows.replace(dict.fromkeys(NULL_TOKENS)), columns))
+    if not frames:
+        raise W.EmptyInputError(f"no CSV files with rows in {folder}")
+    W.write_table(union_by_name(frames), table_path)
+    return spark.read.parquet(table_path)
+
+
+def load_json_table(spark: SparkSession, folder: str, columns: str, table_path: str) -> DataFrame:
+    """Replace a table with the objects of all JSON files in ``folder``, each one object or a list of them, and return it.
+
+    Keys that an object lacks are null, text stays as it is, and a file that isn't valid JSON fails the load.
+    """
+    rows = spark.read.schema(columns).option("multiLine", True).option("mode", "FAILFAST").json(folder)
+    W.write_table(_typed(rows, columns), table_path)
+    return spark.read.parquet(table_path)
 
 
 def date_partition_path(prefix: str, day: dt.date) -> str:

@@ -37,6 +37,24 @@ def test_daily_etl_matches_sql(spark, data_root, folder):
     assert_same(etl.daily_etl(spark, tables, now=now), tables, sql)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backfill_matches_sql(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    now = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+    assert_same(etl.etl_backfill(spark, tables, now=now), tables, etl.ETL_BACKFILL_SQL_TEMPLATE.replace("{now}", "2026-04-01 00:00:00+00"))
+
+
+def test_backfill_replaces_only_its_days(spark, data_root, tmp_path):
+    tables, first, last = f"{data_root}/sf0.01", dt.date(2026, 2, 13), dt.date(2026, 2, 15)
+    early = etl.run_etl_backfill(spark, tables, dt.date(2026, 2, 10), first, output_root=str(tmp_path))
+    for _ in range(2):
+        run = etl.run_etl_backfill(spark, tables, first, last, output_root=str(tmp_path))
+    expected = {r.run_date: r.output_rows for r in early["records"].collect() + run["records"].collect()}
+    assert all(r.passed for r in run["records"].collect()) and run["days"] == [first, dt.date(2026, 2, 14), last]
+    for stored in (spark.read.parquet(run["roots"]["warehouse"]), spark.read.orc(run["roots"]["database"])):
+        assert {r.day: r["count"] for r in stored.groupBy("day").count().collect()} == expected
+
+
 def test_rerun_replaces_only_that_day(spark, data_root):
     tables = f"{data_root}/sf0.01"
     root = tempfile.mkdtemp(prefix="etl-rerun-")
