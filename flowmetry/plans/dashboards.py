@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowmetry.operators import rules as RU
 from flowmetry.operators import run_stats as RS
 from flowmetry.operators import series as S
 from flowmetry.operators.quantiles import exact_percentile
+from flowmetry.plans.run_history import BASELINE_WINDOW, CURRENT_WINDOW
 from flowmetry.session import ensure_checkpoint_dir
 from flowmetry.sources.tables import read_table
 
@@ -135,10 +136,63 @@ def _worker_count(t):
     return _shape(c, "", F.col("b"), F.lit(""), F.col("n"))
 
 
+def _by_metric(metrics: list[str], period: int, equal: dict | None = None):
+    """The mean of several gauges side by side, each a group."""
+    def build(t):
+        aligned = S.align(S.pick(t["cleaned"], metrics, equal), period, "mean")
+        means = aligned.groupBy("bucket_start", "metric").agg(F.avg("value").alias("v"))
+        return _shape(means, "", F.col("bucket_start"), F.col("metric"), F.col("v"))
+    return build
+
+
+def _top(rows: DataFrame, value: str, names: list[str], k: int = 10) -> DataFrame:
+    """The ``k`` rows with the largest value, named by their rank and ``names``."""
+    order = [F.col(value).desc(), *names]
+    top = rows.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return _shape(top, "", None, F.concat_ws("|", "rank", *names), F.col(value))
+
+
+def _run_seconds(t) -> DataFrame:
+    return t["dag_runs"].withColumn("duration", RS.seconds_between(F.col("start_date"), F.col("end_date"))).where("duration is not null")
+
+
+def _longest_dags(t):
+    return _top(_run_seconds(t), "duration", ["dag_id", "run_id"])
+
+
+def _failed_dags(t):
+    return _top(t["dag_runs"].where("state = 'failed'").groupBy("dag_id").count(), "count", ["dag_id"])
+
+
+def _failed_tasks(t):
+    return _top(t["task_runs"].where("state = 'failed'").groupBy("dag_id", "task_id").count(), "count", ["dag_id", "task_id"])
+
+
+def _recent_failures(t):
+    failed = t["task_runs"].where("state = 'failed' and end_date is not null")
+    latest = failed.orderBy(F.col("end_date").desc(), *RS.INSTANCE_KEYS, "try_number").limit(20)
+    return _shape(latest, "", F.col("end_date"), F.concat_ws("|", "dag_id", "task_id", "run_id"), F.col("try_number"))
+
+
+def _dag_change(t):
+    runs = _run_seconds(t).withColumn("task_id", F.lit(""))
+    change = RS.duration_vs_baseline(runs, BASELINE_WINDOW, CURRENT_WINDOW)
+    return _shape(change, "", None, F.col("dag_id"), F.col("pct_change"))
+
+
+def _task_change(t):
+    change = RS.duration_vs_baseline(t["task_runs"], BASELINE_WINDOW, CURRENT_WINDOW)
+    return _shape(change, "", None, F.concat_ws("|", "dag_id", "task_id"), F.col("pct_change"))
+
+
+WORKER_GAUGES = ["cpu_utilization", "memory_utilization"]
+
 PANELS = [
     Panel("environment_health_status", _gauge("environment_healthy", HOUR, "min", ["environment"])),
     Panel("dag_parsing_time", _gauge("dag_processing_seconds", FIVE_MIN, "mean", [])),
-    Panel("component_health", _gauge("environment_healthy", HOUR, "mean", ["environment"])),
+    Panel("component_health", _by_metric(["environment_healthy", "webserver_health", "database_health"], HOUR)),
+    Panel("database_query_latency", _gauge("database_query_latency_seconds", FIVE_MIN, "mean", ["environment"], "p95")),
+    Panel("webserver_requests", _counter("webserver_requests_total", FIVE_MIN, ["status_code"])),
     Panel("dag_status_distribution", _dag_states),
     Panel("scheduler_heartbeat", _counter("scheduler_heartbeat_total", FIVE_MIN, ["environment"])),
     Panel("worker_count", _worker_count),
@@ -150,18 +204,25 @@ PANELS = [
     Panel("dag_run_duration_p95", _dag_duration_p95),
     Panel("dag_runs_by_state", _dag_states),
     Panel("dag_schedule_delay", _gauge("dag_schedule_delay_seconds", HOUR, "mean", ["dag_id"])),
-    Panel("resource_utilization_by_dag", _gauge("task_duration_seconds", HOUR, "sum", ["dag_id"])),
+    # Workers are shared, so their load is not split by pipeline or task.
+    Panel("resource_utilization_by_dag", _by_metric(WORKER_GAUGES, HOUR, {"component": "worker"})),
     Panel("task_success_rate_by_dag", _rate("dag_id")),
     Panel("task_execution_duration_p95", _task_p95),
     Panel("task_success_rate", _rate("overall")),
     Panel("task_queue_time_p95", _queue_p95),
     Panel("task_state_by_type", _state_by_type),
     Panel("task_retry_counts", _retries),
-    Panel("task_resource_utilization", _gauge("task_duration_seconds", HOUR, "mean", ["task_id"], "p95")),
+    Panel("task_resource_utilization", _by_metric(WORKER_GAUGES, FIVE_MIN, {"component": "worker"})),
     Panel("task_success_rate_by_operator", _rate("operator")),
     Panel("task_performance_stability", _stability),
     Panel("slowest_tasks", _slowest),
     Panel("most_failing_dags", _most_failing),
+    Panel("longest_running_dags", _longest_dags),
+    Panel("failed_dags", _failed_dags),
+    Panel("failed_tasks", _failed_tasks),
+    Panel("recent_failures", _recent_failures),
+    Panel("dag_duration_comparison", _dag_change),
+    Panel("task_duration_comparison", _task_change),
     Panel("worker_pod_evictions", _counter("worker_pod_evictions_total", HOUR, ["environment"])),
     Panel("task_failures_by_dag", _counter("task_failed_total", HOUR, ["dag_id"])),
     Panel("task_successes_by_dag", _counter("task_success_total", HOUR, ["dag_id"])),
@@ -170,16 +231,21 @@ PANELS = [
 
 
 PANEL_METRICS = ["environment_healthy", "dag_processing_seconds", "scheduler_heartbeat_total", "cpu_utilization",
-                 "memory_utilization", "disk_utilization", "dag_schedule_delay_seconds", "task_duration_seconds",
+                 "memory_utilization", "disk_utilization", "dag_schedule_delay_seconds", "webserver_health", "database_health",
+                 "database_query_latency_seconds", "webserver_requests_total",
                  "worker_pod_evictions_total", "task_failed_total", "task_success_total", "dag_failed_total"]
 
 
+def _all_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "metric_samples").unionByName(read_table(spark, tables_dir, "health_samples"))
+
+
 def dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every panel's table stacked into (panel, bucket_start, group_value, value)."""
     ensure_checkpoint_dir(spark)
-    samples = read_table(spark, tables_dir, "metric_samples")
+    samples = _all_samples(spark, tables_dir)
     # Every panel reads the cleaned samples and the task attempts; both are computed once and the
-    # lineage is cut there, so thirty panels cost one cleaning shuffle and one de-duplication.
+    # lineage is cut there, so all panels cost one cleaning shuffle and one de-duplication.
     t = {"cleaned": S.clean(S.pick(samples, PANEL_METRICS)).checkpoint(eager=True),
          "task_runs": read_table(spark, tables_dir, "task_runs").dropDuplicates().checkpoint(eager=True),
          "dag_runs": read_table(spark, tables_dir, "dag_runs")}
@@ -191,5 +257,5 @@ def dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluate_alert_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Firing episodes of the whole alert rule set over the metric samples."""
-    return RU.evaluate(read_table(spark, tables_dir, "metric_samples"), RU.RULE_SET)
+    """Firing episodes of all alert rules and policy conditions, over the metric and health samples."""
+    return RU.evaluate(_all_samples(spark, tables_dir), RU.RULE_SET + RU.CONDITIONS)
