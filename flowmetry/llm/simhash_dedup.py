@@ -48,17 +48,22 @@ def fingerprint(text: bytes, width: int = 3) -> int:
     return int(np.packbits(ones * 2 > n, bitorder="little").view(np.int64)[0])
 
 
+def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Differing bits. Counted unsigned, as NumPy counts the bits of a negative number's absolute value."""
+    return np.bitwise_count(a.view(np.uint64) ^ b.view(np.uint64))
+
+
 def within(points: np.ndarray, queries: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All pairs of a point and a larger query within ``most`` bits, by descent through a vantage-point tree."""
     if not len(points) or not len(queries):
         return
     if len(points) <= LEAF:
         for part in np.split(queries, range(LEAF * LEAF, len(queries), LEAF * LEAF)):
-            i, j = np.nonzero((np.bitwise_count(points[:, None] ^ part) <= most) & (points[:, None] < part))
+            i, j = np.nonzero((_distance(points[:, None], part) <= most) & (points[:, None] < part))
             yield points[i], part[j]
         return
     vantage = points[len(points) // 2]
-    distance, asked = (np.bitwise_count(x ^ vantage).astype(np.int16) for x in (points, queries))
+    distance, asked = (_distance(x, vantage).astype(np.int16) for x in (points, queries))
     radius = min(int(np.median(distance)), int(distance.max()) - 1)  # both sides get points: the vantage point is at 0
     yield from within(points[distance <= radius], queries[asked <= radius + most], most)
     yield from within(points[distance > radius], queries[asked > radius - most], most)
