@@ -60,6 +60,19 @@ ALWAYS = {
 }
 
 
+#: Characters of an account number by country, so that a match ends where the number does and not in the words behind it.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE GG IE IM JE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_COUNTRIES.items())
+#: Cards of 13 to 15 digits: in one piece or in the groups printed on them, whatever follows; grouped otherwise, only without digits behind.
+_SHORT_CARD = ("(?:[0-9]{13,15}+(?![0-9])|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}+(?![0-9])|[0-9]{4}(?:[ -][0-9]{3}){3}(?![0-9])"
+               "|[0-9](?:[ -]?[0-9]){12,14}+(?![ -]?[0-9]))")
+
+
 @dataclass(frozen=True)
 class Scored:
     """A kind whose matches need a checksum or context: ``score`` if the check passes, and ``context`` more beside ``words``."""
@@ -72,8 +85,8 @@ class Scored:
 
 
 SCORED = {
-    "iban": Scored(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", 0.8, 0.2, "iban|account|konto|compte|cuenta", mod97),
-    "short_card": Scored(r"(?<![0-9+-])[0-9](?:[ -]?[0-9]){12,14}+(?![ -]?[0-9])", 0.4, 0.4, "card|visa|amex|credit|karte|carte|tarjeta", lambda hit: luhn(_digits(hit))),
+    "iban": Scored(rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", 0.8, 0.2, "iban|account|konto|compte|cuenta", mod97),
+    "short_card": Scored(rf"(?<![0-9+-]){_SHORT_CARD}", 0.4, 0.4, "card|visa|amex|credit|karte|carte|tarjeta", lambda hit: luhn(_digits(hit))),
     "social_security": Scored(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.4, 0.4, "ssn|social security|tax id|taxpayer"),
     "local_phone": Scored(r"(?<![0-9+.-])\(?[0-9]{3,5}\)?[ .-][0-9]{3}[ .-][0-9]{3,4}(?![0-9])", 0.3, 0.4, "phone|call|tel|mobile|cell|fax|telefon|teléfono|téléphone"),
 }
