@@ -2,12 +2,13 @@
 
 How hard a value is to guess is the cost of its cheapest description: it is cut into common words, dates, repeated
 characters, keyboard walks and brute-force spans so that the product of the guesses for all parts is smallest, found
-by dynamic programming over the value's prefixes. Placeholders and ordinary words are cheap, real passwords are not.
+as a shortest path over the value's prefixes. Placeholders and ordinary words are cheap, real passwords are not.
 """
 
 from __future__ import annotations
 
 import re
+from heapq import heappop, heappush
 from math import log10
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ ASSIGNED = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]
 ACCESS_KEY = re.compile(rb"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(rb"[0-9a-f]{16,}")
 #: Values that a credential word introduces. Anything without white space or quotes may be a password.
-CREDENTIAL = re.compile(rb"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|auth)[_-]?key)["']?\x20{0,8}(?::=?|=>?)\x20{0,8}["'`]?([^\s"'`<>,;]{6,128})""", re.IGNORECASE)
+CREDENTIAL = re.compile(rb"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|auth)[_-]?key)["']?\x20{0,8}(?::=?|=>?)\x20{0,8}["'`]?([^\s"'`<>,;]{6,})""", re.IGNORECASE)
 _CONTEXT = (b"pass", b"pwd", b"secret", b"token", b"credential", b"key")
 #: Other bytes than hex digits become spaces, so that a long run shows as one substring.
 _HEX_RUNS = bytes(120 if chr(c) in "0123456789abcdef" else 32 for c in range(256))
@@ -45,16 +46,30 @@ _LEET = str.maketrans("4@301!$5", "aaeoiiss")
 UNLISTED_WORD, PART = 5.5, 0.3
 
 
-def guess_cost(value: str) -> float:
-    """log10 of the guesses that the cheapest way to describe ``value`` takes."""
+def guess_cost(value: str, enough: float = float("inf")) -> float:
+    """log10 of the guesses that the cheapest way to describe ``value`` takes.
+
+    Prefixes are visited from the cheapest on, so the search of a long value ends once the cost is ``enough`` for sure.
+    """
     low, plain = value.lower(), value.lower().translate(_LEET)
     best = [0.0] + [float("inf")] * len(value)
     dates = {m.start(): m.end() for m in _DATE.finditer(value)}
     letters = {m.start(): m.end() for m in _LETTERS.finditer(value)}
-    for i, char in enumerate(value):
+    queue = [(0.0, 0)]
+    while queue:
+        cost_so_far, i = heappop(queue)
+        if i == len(value) or cost_so_far >= enough:
+            return cost_so_far
+        if cost_so_far > best[i]:
+            continue
+
         def reach(end: int, cost: float, start: int = i) -> None:
-            best[end] = min(best[end], best[start] + cost + (PART if start else 0))
+            total = best[start] + cost + (PART if start else 0)
+            if total < best[end]:
+                best[end] = total
+                heappush(queue, (total, end))
 
+        char = value[i]
         reach(i + 1, log10(10 if char.isdigit() else 26 if char.islower() else 52 if char.isalpha() else 33))
         if i in dates:
             reach(dates[i], log10(365 * 120) if dates[i] - i > 4 else log10(120))
@@ -87,10 +102,12 @@ def find_secrets(text: bytes, least_cost: float = 8.0) -> list[tuple[str, int, i
     found, low = [], text.lower()
     if any(word in low for word in _CONTEXT):
         found += [("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[2]) >= 12]
-        assigned = {m.start(2) for m in ASSIGNED.finditer(text) if len(m[2]) >= 12}
-        for m in CREDENTIAL.finditer(text):
+        assigned = {m.start(2): m.end() for m in ASSIGNED.finditer(text) if len(m[2]) >= 12}
+        at = 0
+        while m := CREDENTIAL.search(text, at):
             value = m[1].rstrip(b".)]}!?")
-            if m.start(1) not in assigned and len(value) >= 6 and guess_cost(value.decode(errors="replace")) >= least_cost:
+            at = assigned.get(m.start(1), m.end())  # behind an assigned value, the rest may hold further credentials
+            if m.start(1) not in assigned and len(value) >= 6 and guess_cost(value.decode(errors="replace"), least_cost) >= least_cost:
                 found.append(("password", m.start(1), m.start(1) + len(value)))
     if b"AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
