@@ -48,12 +48,15 @@ def leaf_budgets(leaves: DataFrame, budget: float | None, epochs: int, domains:
     Values without a given weight have weight 1. Leaves without tokens or with a weight of 0 get nothing.
     """
     leaves = leaves.where("tokens > 0").withColumn("capacity", F.col("tokens") * float(epochs))
+    weighted = list(zip(LEVELS, (domains, languages, sources), strict=True))
     total = F.lit(float(budget)) if budget is not None else F.sum("tokens")
     nodes = leaves.agg(total.cast("double").alias("budget"))
-    for depth, weights in enumerate((domains, languages, sources)):
-        parents, level = list(LEVELS[:depth]), LEVELS[depth]
+    for level, weights in weighted:  # before capacities are summed, so that no family gets a budget for what it may not use
+        leaves = leaves.where(_weights(F.col(level), weights, 1.0) > 0)
+    for depth, (level, weights) in enumerate(weighted):
+        parents = list(LEVELS[:depth])
         children = leaves.groupBy(*parents, level).agg(F.sum("capacity").alias("capacity"), F.sum("tokens").alias("tokens"))
-        children = children.withColumn("weight", _weights(F.col(level), weights, 1.0)).where("weight > 0")
+        children = children.withColumn("weight", _weights(F.col(level), weights, 1.0))
         joined = children.join(nodes, parents) if parents else children.crossJoin(F.broadcast(nodes))  # one row
         nodes = _share_out(joined, parents or [F.lit(0)], level).select(*parents, level, "budget", *(["tokens"] if depth == 2 else []))
     return nodes
