@@ -112,9 +112,10 @@ def judged(spark: SparkSession, docs: DataFrame, furthest: float = 12.0, least_g
     """For each row its id, row key, statistics, ``base_failed`` and ``kept``.
 
     A text fails the fixed limits with under 20 words or over 30 % of its words in repeated windows. Of the others,
-    those further than ``furthest`` standard deviations from their group's centre are rejected. Sources with under
-    ``least_group`` texts of a language are judged together; a language of fewer texts has no outliers. Null
-    texts have no words, null languages and sources are groups like others, repeated rows are judged alike.
+    those further than ``furthest`` standard deviations from their group's centre are rejected. The group is the
+    narrowest of ``least_group`` texts or more: the text's language and source, the language's small sources, the
+    language, all rare languages, all texts. Null texts have no words, null languages and sources are groups like
+    others, repeated rows are judged alike.
     """
     measure = per_text(lambda: text_statistics, _COUNTS, ", ".join(f"{name} bigint" for name in _COUNTS))
     keys = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source")]
@@ -122,12 +123,16 @@ def judged(spark: SparkSession, docs: DataFrame, furthest: float = 12.0, least_g
     failed = (F.col("stats.n_words") < 20) | (100 * F.col("stats.n_repeat_words") > 30 * F.col("stats.n_words"))
     stats = written(spark, stats.select("doc_id", ROW_KEY, "lang", "source", "stats.*", failed.alias("base_failed"), _features(F.col("stats")).alias("x")), "statistics")
     passed = stats.where("not base_failed")
-    by_source = passed.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    pooled = F.concat_ws("\0", "lang", F.when(F.col("n") >= least_group, F.col("source")).otherwise("\0"))
-    groups = written(spark, by_source.select("lang", "source", pooled.alias("grp"), "n"), "groups")
-    large = groups.groupBy("grp").agg(F.sum("n").alias("n")).where(F.col("n") >= least_group).select("grp")
-    groups = written(spark, groups.join(large, "grp").select("lang", "source", "grp"), "groups")
-    model = group_estimates(spark, passed.join(groups, ["lang", "source"]).select("grp", "x"))
+    by_source = written(spark, passed.groupBy("lang", "source").agg(F.count("*").alias("n")), "groups")
+    by_lang = by_source.groupBy("lang").agg(F.sum("n").alias("n_lang"))
+    wider = [F.concat_ws("\0", F.lit("source"), "lang", "source"), F.when(F.col("n") < least_group, F.concat_ws("\0", F.lit("small sources"), "lang")),
+             F.concat_ws("\0", F.lit("language"), "lang"), F.when(F.col("n_lang") < least_group, F.lit("rare languages")), F.lit("all")]
+    options = by_source.join(by_lang, "lang").select("lang", "source", "n", F.posexplode(F.array_compact(F.array(*wider))).alias("width", "grp"))
+    large = options.groupBy("grp").agg(F.sum("n").alias("size")).where((F.col("size") >= least_group) | (F.col("grp") == "all"))
+    options = written(spark, options.join(large, "grp").select("lang", "source", "width", "grp"), "groups")
+    groups = written(spark, options.groupBy("lang", "source").agg(F.min_by("grp", "width").alias("grp")), "groups")
+    members = written(spark, options.join(groups.select("grp").distinct(), "grp").select("lang", "source", "grp"), "groups")
+    model = group_estimates(spark, passed.join(members, ["lang", "source"]).select("grp", "x"))
     estimates = groups.join(model, "grp").drop("grp")
     far = ~F.col("base_failed") & (_distance(F.col("centre"), F.col("inverse")) > furthest**2)
     return stats.join(written(spark, estimates, "estimates"), ["lang", "source"], "left").select(
