@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -119,10 +120,24 @@ def _marks(name: str, attributes: str, in_article: bool) -> bool:
     return bool(words & ASIDE_WORDS or not in_article and words & HEAD_WORDS) and name not in ("html", "body", "article", "main")
 
 
+def _layout(found: list[tuple], mains: list[frozenset[int]], articles: list[frozenset[int]]) -> frozenset[int]:
+    """Marked elements that lay out the page instead of standing beside its article.
+
+    They enclose a main element, or all articles and most of the page's words.
+    """
+    words = Counter()
+    for _, n, _, _, marks in found:
+        words.update(dict.fromkeys(marks, n))
+    most = sum(n for _, n, *_ in found) / 2
+    around = frozenset.intersection(*articles) if articles else frozenset()
+    return frozenset().union(*mains, (mark for mark in around if words[mark] > most))
+
+
 def blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     """The page's blocks of text in order: text, words, share of them in links, inside an article, marked as an aside."""
     found, parts, links = [], [], 0
-    elements: list[tuple[str, bool, bool]] = []  # open block elements: name, inside an article, marked as aside
+    elements: list[tuple[str, bool, frozenset[int]]] = []  # open block elements: name, inside an article, places of those marked as aside
+    mains, articles = [], []  # the marks around each main element and each article that is no comment
     in_link = False
     at = 0
 
@@ -138,8 +153,7 @@ def blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         nonlocal parts, links
         words = html.unescape("".join(parts)).split()
         if words:
-            article, aside = elements[-1][1:] if elements else (False, False)
-            found.append((" ".join(words), len(words), min(1.0, links / len(words)), article, aside))
+            found.append((" ".join(words), len(words), min(1.0, links / len(words)), *(elements[-1][1:] if elements else (False, frozenset()))))
         parts, links = [], 0
 
     while tag := _TAG.search(page, at):
@@ -166,12 +180,17 @@ def blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
                 if depth is not None:
                     del elements[depth:]
             else:
-                article, aside = elements[-1][1:] if elements else (False, False)
+                article, marks = elements[-1][1:] if elements else (False, frozenset())
+                if name == "main":
+                    mains.append(marks)
+                elif name == "article" and "comment" not in tag[3].lower():
+                    articles.append(marks)
                 article = article or name in ("article", "main")
-                elements.append((name, article, aside or _marks(name, tag[3], article)))
+                elements.append((name, article, marks | {at} if _marks(name, tag[3], article) else marks))
     text_until(len(page))
     close()
-    return found
+    layout = _layout(found, mains, articles)
+    return [(*block, not marks <= layout) for *block, marks in found]
 
 
 def main_text(page: str, tree: tuple) -> str:
