@@ -1,40 +1,74 @@
 """Repeated passages, removed line by line.
 
-Every line is normalised and hashed; a line of some length that occurred before - in a document with a smaller id, or
-further up - is removed, and where it stood is kept beside the text.
+Every line is normalised and hashed, short ones together with their neighbours; a line or run of lines of some length
+that occurred before - in a document with a smaller id, or further up - is removed, and where it stood is kept beside
+the text. Each removed line has an earlier copy that stays.
 """
 
 from __future__ import annotations
 
+import struct
+from itertools import accumulate
+
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmetry.llm.texts import ROW_KEY, row_key, written
+from flowmetry.llm.texts import ROW_KEY, per_text, row_key, written
 from flowmetry.sources.tables import read_table
 
 
+#: Scripts without spaces between words: a character each, or four letters, count as a word.
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{4})"
+
+
 def _normalised(line: Column) -> Column:
     """Small letters and digits with single spaces, so that case, punctuation and spacing make no difference."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
+    spaced = F.when(F.octet_length(line) > F.length(line), F.regexp_replace(line, _UNSPACED, "$1 ")).otherwise(line)
+    return F.trim(F.regexp_replace(F.lower(spaced), r"[^\p{L}\p{M}\p{N}]+", " "))
+
+
+def passages(text: bytes, least_words: int) -> list[tuple[int, int, int, int]]:
+    """The shortest runs of lines with ``least_words`` or more words that begin or end at each line of a normalised text:
+    two halves of a 128-bit digest, first and last line. Empty lines don't count."""
+    lines = [(i, line) for i, line in enumerate(text.split(b"\n")) if line]
+    upto = [0, *accumulate(line.count(b" ") + 1 for _, line in lines)]
+    runs, first, end = set(), 0, 0
+    for i in range(len(lines)):
+        while end < len(lines) and upto[end] - upto[i] < least_words:
+            end += 1
+        while upto[i + 1] - upto[first + 1] >= least_words:
+            first += 1
+        runs |= {(i, end), (first, i + 1)}
+    return [(*struct.unpack("<qq", xxhash.xxh3_128_digest(b" ".join(line for _, line in lines[a:b]))), lines[a][0], lines[b - 1][0])
+            for a, b in sorted(runs) if upto[b] - upto[a] >= least_words]
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, least_words: int = 10) -> DataFrame:
-    """``docs`` without the lines of ``least_words`` or more words that occurred before, and ``removed``: their
-    places in the original text (``start``, ``end`` exclusive, in characters).
+    """``docs`` without the lines, and runs of shorter lines, of ``least_words`` or more words that occurred before, and
+    ``removed``: the places of their lines in the original text (``start``, ``end`` exclusive, in characters).
 
     Lines rank by document id, then position; lines of documents without an id come first. Null texts stay null.
     Rows that repeat both id and text are one document and lose the same lines. Only 128-bit digests, ids and
-    positions of long lines are shuffled to find the repeats, counted before they meet; the texts are shuffled once.
+    positions are shuffled to find the repeats, counted before they meet; the texts are shuffled once.
     """
     keyed = docs.withColumn(ROW_KEY, row_key())
     lines = F.split("text", "\n", -1)
-    units = keyed.select("doc_id", ROW_KEY, F.posexplode(F.transform(lines, _normalised)).alias("line", "words"))
-    units = units.where(F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit(""))) >= least_words - 1)
-    digest = F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b"))
-    units = written(spark, units.select(digest.alias("digest"), F.struct("doc_id", ROW_KEY, "line").alias("rank")), "lines")
-    firsts = units.groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first != last").select("digest", "first")
-    repeats = units.join(written(spark, firsts, "lines"), "digest").where("rank != first")
-    marked = written(spark, repeats.groupBy(F.col(f"rank.{ROW_KEY}").alias(ROW_KEY)).agg(F.collect_set("rank.line").alias("lines__")), "lines")
+    run = pa.struct([("a", pa.int64()), ("b", pa.int64()), ("line", pa.int32()), ("last", pa.int32())])
+    runs_of = per_text(lambda: lambda text: (passages(text, least_words),), {"runs": pa.list_(run)}, "runs array<struct<a: bigint, b: bigint, line: int, last: int>>")
+    runs = runs_of(F.array_join(F.transform(lines, _normalised), "\n"))["runs"]
+    units = keyed.select("doc_id", ROW_KEY, runs.alias("runs")).select("doc_id", ROW_KEY, F.explode("runs").alias("run"))
+    units = written(spark, units.select(F.struct("run.a", "run.b").alias("digest"), F.struct("doc_id", ROW_KEY, "run.line").alias("rank"), "run.last"), "lines")
+    firsts = units.groupBy("digest").agg(F.min(F.struct("rank", "last")).alias("first"), F.max("rank").alias("final")).where("first.rank != final").select("digest", "first")
+    repeats = units.join(written(spark, firsts, "lines"), "digest").where("rank != first.rank")
+    # A run of equal lines also repeats from its second line on; what overlaps the first copy belongs to it.
+    repeats = repeats.where(~F.col(f"rank.{ROW_KEY}").eqNullSafe(F.col(f"first.rank.{ROW_KEY}")) | (F.col("rank.line") > F.col("first.last")))
+    marked = written(spark, repeats.groupBy(F.col(f"rank.{ROW_KEY}").alias(ROW_KEY)).agg(
+        F.array_distinct(F.flatten(F.collect_set(F.sequence("rank.line", "last")))).alias("lines__")), "lines")
+
+    def repeated(line: Column, i: Column) -> Column:
+        return F.array_contains("lines__", i) & line.rlike(r"[\p{L}\p{M}\p{N}]")  # lines without words may stand inside a run
 
     # Line i starts after all earlier lines and their line ends.
     none = F.expr("cast(array() as array<struct<start: int, end: int>>)")
@@ -42,11 +76,11 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, least_words: int = 10)
     def place(done: Column, i: Column) -> Column:
         line = F.get(lines, i)
         end = done["at"] + F.length(line)
-        gone = F.array_contains("lines__", i)
+        gone = repeated(line, i)
         return F.struct((end + 1).alias("at"), F.when(gone, F.concat(done["out"], F.array(F.struct(done["at"].alias("start"), end.alias("end"))))).otherwise(done["out"]).alias("out"))
 
     removed = F.aggregate(F.sequence(F.lit(0), F.size(lines) - 1), F.struct(F.lit(0).alias("at"), none.alias("out")), place, lambda done: done["out"])
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("lines__", i)), "\n")
+    kept = F.array_join(F.filter(lines, lambda line, i: ~repeated(line, i)), "\n")
     has = F.col("lines__").isNotNull()
     placed = keyed.join(marked.hint("merge"), ROW_KEY, "left").withColumn("removed__", F.when(has, removed).otherwise(none))
     shortened = placed.withColumn("text", F.when(has, kept).otherwise(F.col("text")))
