@@ -1,90 +1,112 @@
-"""Repeated passages, removed line by line.
+"""Repeated passages, found by hashing sentences and lines.
 
-Every line is normalised and hashed, short ones together with their neighbours; a line or run of lines of some length
-that occurred before - in a document with a smaller id, or further up - is removed, and where it stood is kept beside
-the text. Each removed line has an earlier copy that stays.
+A text is cut into units of some words at its line and sentence ends; where no end is in sight, the wording itself
+chooses the place, so that a passage is cut alike wherever it stands. A unit repeats if the same words occurred before:
+in a document with a smaller id, or further up. Where repeated units follow each other for long enough to be a passage,
+they are removed, and their place in the original text is kept. Each unit's first occurrence always stays.
 """
 
 from __future__ import annotations
 
+import re
 import struct
-from itertools import accumulate
+from itertools import pairwise
+from zlib import crc32
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetry.llm.texts import ROW_KEY, per_text, row_key, written
 from flowmetry.sources.tables import read_table
 
-
-#: Scripts without spaces between words: a character each, or four letters, count as a word.
-_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{4})"
-
-
-def _normalised(line: Column) -> Column:
-    """Small letters and digits with single spaces, so that case, punctuation and spacing make no difference."""
-    spaced = F.when(F.octet_length(line) > F.length(line), F.regexp_replace(line, _UNSPACED, "$1 ")).otherwise(line)
-    return F.trim(F.regexp_replace(F.lower(spaced), r"[^\p{L}\p{M}\p{N}]+", " "))
-
-
-def passages(text: bytes, least_words: int) -> list[tuple[int, int, int, int]]:
-    """The shortest runs of lines with ``least_words`` or more words that begin or end at each line of a normalised text:
-    two halves of a 128-bit digest, first and last line. Empty lines don't count."""
-    lines = [(i, line) for i, line in enumerate(text.split(b"\n")) if line]
-    upto = [0, *accumulate(line.count(b" ") + 1 for _, line in lines)]
-    runs, first, end = set(), 0, 0
-    for i in range(len(lines)):
-        while end < len(lines) and upto[end] - upto[i] < least_words:
-            end += 1
-        while upto[i + 1] - upto[first + 1] >= least_words:
-            first += 1
-        runs |= {(i, end), (first, i + 1)}
-    return [(*struct.unpack("<qq", xxhash.xxh3_128_digest(b" ".join(line for _, line in lines[a:b]))), lines[a][0], lines[b - 1][0])
-            for a, b in sorted(runs) if upto[b] - upto[a] >= least_words]
-
-
-def remove_repeats(spark: SparkSession, docs: DataFrame, least_words: int = 10) -> DataFrame:
-    """``docs`` without the lines, and runs of shorter lines, of ``least_words`` or more words that occurred before, and
-    ``removed``: the places of their lines in the original text (``start``, ``end`` exclusive, in characters).
-
-    Lines rank by document id, then position; lines of documents without an id come first. Null texts stay null.
-    Rows that repeat both id and text are one document and lose the same lines. Only 128-bit digests, ids and
-    positions are shuffled to find the repeats, counted before they meet; the texts are shuffled once.
+_PIECE_END = re.compile(r"""[.!?]+["')\]]*\s+|\n\s*|[。！？]+\s*""")
+#: Runs of letters and digits; in scripts without spaces between words each character counts as a word.
+_WORD = re.compile(r"[぀-ヿ㐀-鿿]|[^\W_぀-ヿ㐀-鿿]+")
+#: The same for ASCII: small letters and digits, all other bytes become spaces.
+_ASCII_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
+#: Words of a unit. Shorter pieces go with the next one; longer ones are cut after a pair of words that one pair in
+#: ``CUT_EVERY`` is like, or at the latest after ``LONGEST``.
+SHORTEST, LONGEST, CUT_EVERY = 8, 32, 8
+
+
+def _words(piece: str) -> list[bytes]:
+    """Words without case and punctuation."""
+    return piece.encode().translate(_ASCII_WORDS).split() if piece.isascii() else [w.lower().encode(errors="replace") for w in _WORD.findall(piece)]
+
+
+def units(text: str) -> list[tuple[int, int, list[bytes]]]:
+    """Start, end and words of each unit. Units follow each other without a gap; a text without words has none."""
+    found, words, start = [], [], 0
+    for piece, end in pairwise([0, *(m.end() for m in _PIECE_END.finditer(text)), len(text)]):
+        words += _words(text[piece:end])
+        if len(words) > LONGEST:
+            places, first = [m.start() for m in _WORD.finditer(text, start, end)], 0
+            for i in range(SHORTEST, len(words)):
+                if i - first == LONGEST or i - first >= SHORTEST and crc32(words[i - 1] + b" " + words[i]) % CUT_EVERY == 0:
+                    found.append((start, places[i], words[first:i]))
+                    start, first = places[i], i
+            words = words[first:]
+        if len(words) >= SHORTEST or words and end == len(text):
+            found.append((start, end, words))
+            words, start = [], end
+    return found
+
+
+def hashed_units(text: bytes) -> list[tuple[int, int, int, int, int]]:
+    """Each unit's 128-bit digest in two halves, its start and end (exclusive) in characters, and its number of words."""
+    return [(*struct.unpack("<qq", xxhash.xxh3_128_digest(b" ".join(words))), start, end, len(words)) for start, end, words in units(text.decode(errors="replace"))]
+
+
+def without_passages(text: str, repeated: list[tuple[int, int, int]], least_words: int) -> tuple[str, list[tuple[int, int]]]:
+    """``text`` without its runs of repeated units (start, end, words) of ``least_words`` or more, and their places."""
+    runs: list[list[int]] = []
+    for start, end, words in sorted(set(repeated)):
+        if runs and runs[-1][1] == start:
+            runs[-1][1:] = end, runs[-1][2] + words
+        else:
+            runs.append([start, end, words])
+    removed = [(start, end) for start, end, words in runs if words >= least_words]
+    kept = zip([0, *(end for _, end in removed)], [*(start for start, _ in removed), len(text)], strict=True)
+    return "".join(text[a:b] for a, b in kept), removed
+
+
+def remove_repeats(spark: SparkSession, docs: DataFrame, least_words: int = 35) -> DataFrame:
+    """``docs`` with repeated passages of ``least_words`` or more cut out of ``text``, and ``removed``: their places in the
+    original text (``start``, ``end`` exclusive, in characters). What is left and what was removed make up the original.
+
+    Units rank by document id, then position; those of documents without an id come first. Null texts stay null. Rows
+    that repeat both id and text are one document and lose the same passages. Only digests, ids and positions are
+    shuffled to find the repeats, counted before they meet; the texts are shuffled once.
     """
+    unit = {"a": pa.int64(), "b": pa.int64(), "start": pa.int32(), "end": pa.int32(), "words": pa.int32()}
+    measure = per_text(lambda: lambda text: ([dict(zip(unit, u, strict=True)) for u in hashed_units(text)],), {"units": pa.list_(pa.struct(list(unit.items())))},
+                       "units array<struct<a: bigint, b: bigint, start: int, end: int, words: int>>")
     keyed = docs.withColumn(ROW_KEY, row_key())
-    lines = F.split("text", "\n", -1)
-    run = pa.struct([("a", pa.int64()), ("b", pa.int64()), ("line", pa.int32()), ("last", pa.int32())])
-    runs_of = per_text(lambda: lambda text: (passages(text, least_words),), {"runs": pa.list_(run)}, "runs array<struct<a: bigint, b: bigint, line: int, last: int>>")
-    runs = runs_of(F.array_join(F.transform(lines, _normalised), "\n"))["runs"]
-    units = keyed.select("doc_id", ROW_KEY, runs.alias("runs")).select("doc_id", ROW_KEY, F.explode("runs").alias("run"))
-    units = written(spark, units.select(F.struct("run.a", "run.b").alias("digest"), F.struct("doc_id", ROW_KEY, "run.line").alias("rank"), "run.last"), "lines")
-    firsts = units.groupBy("digest").agg(F.min(F.struct("rank", "last")).alias("first"), F.max("rank").alias("final")).where("first.rank != final").select("digest", "first")
-    repeats = units.join(written(spark, firsts, "lines"), "digest").where("rank != first.rank")
-    # A run of equal lines also repeats from its second line on; what overlaps the first copy belongs to it.
-    repeats = repeats.where(~F.col(f"rank.{ROW_KEY}").eqNullSafe(F.col(f"first.rank.{ROW_KEY}")) | (F.col("rank.line") > F.col("first.last")))
-    marked = written(spark, repeats.groupBy(F.col(f"rank.{ROW_KEY}").alias(ROW_KEY)).agg(
-        F.array_distinct(F.flatten(F.collect_set(F.sequence("rank.line", "last")))).alias("lines__")), "lines")
-
-    def repeated(line: Column, i: Column) -> Column:
-        return F.array_contains("lines__", i) & line.rlike(r"[\p{L}\p{M}\p{N}]")  # lines without words may stand inside a run
-
-    # Line i starts after all earlier lines and their line ends.
+    found = keyed.select("doc_id", ROW_KEY, measure("text")["units"].alias("units")).select("doc_id", ROW_KEY, F.explode("units").alias("u"))
+    found = written(spark, found.select("u.a", "u.b", F.struct("doc_id", ROW_KEY, "u.start").alias("place"), "u.end", "u.words"), "units")
+    firsts = found.groupBy("a", "b").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    repeats = found.join(written(spark, firsts, "units"), ["a", "b"]).where("place != first")
+    repeats = repeats.groupBy(F.col(f"place.{ROW_KEY}").alias(ROW_KEY)).agg(F.sum("words").alias("words"), F.collect_list(F.struct("place.start", "end", "words")).alias("repeated__"))
+    marked = written(spark, repeats.where(F.col("words") >= least_words).drop("words"), "units")
+
+    @F.arrow_udf(returnType="text string, removed array<struct<start: int, end: int>>")
+    def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+        rows = []
+        for text, found in zip(texts, repeated, strict=True):
+            if found.is_valid:
+                kept, removed = without_passages(text.as_py(), [tuple(u.values()) for u in found.as_py()], least_words)
+                rows.append({"text": kept, "removed": [{"start": start, "end": end} for start, end in removed]})
+            else:
+                rows.append(None)
+        return pa.array(rows, pa.struct([("text", pa.string()), ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]))
+
+    has = F.col("repeated__").isNotNull()
+    shortened = keyed.join(marked.hint("merge"), ROW_KEY, "left").withColumn("cut__", cut(F.when(has, F.col("text")), "repeated__"))
+    texts = {"text": F.when(has, F.col("cut__.text")).otherwise(F.col("text")).alias("text")}
     none = F.expr("cast(array() as array<struct<start: int, end: int>>)")
-
-    def place(done: Column, i: Column) -> Column:
-        line = F.get(lines, i)
-        end = done["at"] + F.length(line)
-        gone = repeated(line, i)
-        return F.struct((end + 1).alias("at"), F.when(gone, F.concat(done["out"], F.array(F.struct(done["at"].alias("start"), end.alias("end"))))).otherwise(done["out"]).alias("out"))
-
-    removed = F.aggregate(F.sequence(F.lit(0), F.size(lines) - 1), F.struct(F.lit(0).alias("at"), none.alias("out")), place, lambda done: done["out"])
-    kept = F.array_join(F.filter(lines, lambda line, i: ~repeated(line, i)), "\n")
-    has = F.col("lines__").isNotNull()
-    placed = keyed.join(marked.hint("merge"), ROW_KEY, "left").withColumn("removed__", F.when(has, removed).otherwise(none))
-    shortened = placed.withColumn("text", F.when(has, kept).otherwise(F.col("text")))
-    return shortened.select(*(c for c in docs.columns if c != "removed"), F.col("removed__").alias("removed"))
+    return shortened.select(*(texts.get(c, F.col(c)) for c in docs.columns if c != "removed"), F.coalesce("cut__.removed", none).alias("removed"))
 
 
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
