@@ -78,8 +78,9 @@ def mix(spark: SparkSession, docs: DataFrame, *, domain: Column, tokens: Column
     narrow = written(spark, docs.select(leaf.alias("leaf"), order.alias("place"), tokens.cast("bigint").alias("tokens")), "mixing")
     sums = written(spark, narrow.groupBy("leaf").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("rows")), "mixing")
     budgets = leaf_budgets(sums.select("leaf.*", "tokens"), budget, epochs, domains or {}, languages or {}, sources or {})
-    plan = budgets.select(F.struct(*LEVELS).alias("leaf"), F.floor(F.col("budget") / F.col("tokens") + 1e-9).cast("int").alias("full"),
-                          (F.col("budget") % F.col("tokens")).alias("rest")).join(sums.select("leaf", "rows"), "leaf")
+    full = F.floor(F.col("budget") / F.col("tokens") + 1e-9)  # a budget may be a hair below a whole epoch
+    plan = budgets.select(F.struct(*LEVELS).alias("leaf"), full.cast("int").alias("full"),
+                          F.greatest(F.col("budget") - full * F.col("tokens"), F.lit(0.0)).alias("rest")).join(sums.select("leaf", "rows"), "leaf")
     plan = written(spark, plan.withColumn("slices", F.ceil(F.col("rows") / SLICE_ROWS)), "mixing")
 
     # The last, partial epoch has an order of its own; it ends at some place in one slice of it.
@@ -115,6 +116,7 @@ DEFAULT_MIX = {"domains": {"article": 5.0, "long_read": 3.0, "note": 2.0}, "lang
 
 
 def default_mix(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` mixed by text length, language and source to the default weights; nulls, repeated rows and empty tables as in ``mix``."""
     return mix(spark, docs, domain=by_length(), **DEFAULT_MIX)
 
 
