@@ -20,7 +20,7 @@ from flowmetry.sources.tables import read_table
 
 #: Labelled blocks. place: 2 inside an article or main element, 1 on a page without one, 0 outside it; aside: 1 if
 #: markup around the block marks it as no article text; then words and link density of the block, of the one before
-#: and the one after; article: the label.
+#: and the one after, or zeros where these lie outside the block's article; article: the label.
 LABELLED_BLOCKS = """
 place aside words links before before_links after after_links article
 2 0 9 0 4 0 60 0 1
@@ -34,6 +34,10 @@ place aside words links before before_links after after_links article
 2 0 1 1 50 0 60 0 1
 2 0 8 0 2 1 0 0 1
 2 0 30 0.2 0 0 2 1 1
+2 0 5 0 6 1 60 0 1
+2 0 4 0 12 1 0 0 1
+2 0 3 0 30 1 3 0 1
+2 0 6 0 3 1 5 0 1
 2 0 4 1 4 1 4 1 0
 2 0 2 1 3 1 2 1 0
 2 0 6 1 5 1 0 0 0
@@ -42,6 +46,14 @@ place aside words links before before_links after after_links article
 2 1 3 1 60 0 2 1 0
 2 1 90 0 30 0 70 0 0
 1 0 60 0 8 0 70 0 1
+1 0 4 0 3 1 70 0 1
+1 0 5 0 0 0 60 0 1
+1 0 4 0 0 0 17 0 1
+1 0 17 0 17 0 0 0 1
+1 0 17 0 4 0 17 0 1
+1 0 1 0 19 0 19 0 1
+1 0 19 0 1 0 0 0 1
+1 0 6 0 1 1 45 0 1
 1 0 8 0 3 1 60 0 1
 1 0 3 0 60 0 50 0 1
 1 0 25 0.1 40 0 30 0 1
@@ -75,12 +87,18 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
              "strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ASIDE_ELEMENTS = set("nav footer aside form dialog menu button select".split())
+#: Elements that end where one of those named begins, unless an element of the last column lies between.
+ENDS_BEFORE = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}),
+               "tr": ({"tr", "td", "th"}, {"table"}), "tbody": ({"thead", "tbody", "tr", "td", "th"}, {"table"}), "tfoot": ({"thead", "tbody", "tr", "td", "th"}, {"table"})}
 #: Words in class, id or role that mark an element as something beside the article.
 ASIDE_WORDS = set("ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr "
                   "notice notices alert popup modal overlay newsletter subscribe subscription signup login sidebar side rail widget widgets menu "
                   "menus nav navbar navigation navigations breadcrumb breadcrumbs footer foot masthead topbar toolbar comment comments disqus "
                   "respond reply replies discussion share sharing social related recommended pagination pager search complementary contentinfo "
                   "dialog form legal copyright".split())
+#: Words that say how an element is laid out; a name means what stands before them.
+LAYOUT_WORDS = set("area block body bottom box button buttons col column container content group holder icons inner item items left links list middle outer panel "
+                   "primary region right row secondary section slot top unit wrap wrapper zone".split())
 #: Marks of a page's head; inside an article the same words name its headline.
 HEAD_WORDS = {"header", "head", "top"}
 
@@ -116,10 +134,16 @@ def _marks(name: str, attributes: str, in_article: bool) -> bool:
     """Whether an element is marked as something beside the article."""
     if name in ASIDE_ELEMENTS or name == "header" and not in_article:
         return True
-    words = {w.lower() for found in _NAMES.findall(attributes) for w in _NAME_WORDS.findall("".join(found))} if "=" in attributes else set()
+    words = {_meaning(token) for found in _NAMES.findall(attributes) for token in "".join(found).split()} if "=" in attributes else set()
     return bool(words & ASIDE_WORDS or not in_article and words & HEAD_WORDS) and name not in ("html", "body", "article", "main")
 
 
+def _meaning(token: str) -> str:
+    """The word that names an element: in ``cookie-notice`` the notice, in ``sidebar-wrap`` the sidebar, in ``social-policy`` the policy."""
+    words = [w.lower() for w in _NAME_WORDS.findall(token) if len(w) > 1]
+    return next((w for w in reversed(words) if w not in LAYOUT_WORDS), words[-1] if words else "")
+
+
 def _layout(found: list[tuple], mains: list[frozenset[int]], articles: list[frozenset[int]]) -> frozenset[int]:
     """Marked elements that lay out the page instead of standing beside its article.
 
@@ -138,6 +162,7 @@ def blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     found, parts, links = [], [], 0
     elements: list[tuple[str, bool, frozenset[int]]] = []  # open block elements: name, inside an article, places of those marked as aside
     mains, articles = [], []  # the marks around each main element and each article that is no comment
+    paragraph = frozenset()  # the mark of the paragraph that is open
     in_link = False
     at = 0
 
@@ -153,7 +178,8 @@ def blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         nonlocal parts, links
         words = html.unescape("".join(parts)).split()
         if words:
-            found.append((" ".join(words), len(words), min(1.0, links / len(words)), *(elements[-1][1:] if elements else (False, frozenset()))))
+            article, marks = elements[-1][1:] if elements else (False, frozenset())
+            found.append((" ".join(words), len(words), min(1.0, links / len(words)), article, marks | paragraph))
         parts, links = [], 0
 
     while tag := _TAG.search(page, at):
@@ -173,6 +199,9 @@ def blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
                 parts.append(" ")
         else:
             close()
+            if name not in VOID:
+                marked = name == "p" and not tag[1] and _marks(name, tag[3], bool(elements) and elements[-1][1])
+                paragraph = frozenset({at}) if marked else frozenset()
             if name in VOID or name == "p":
                 continue
             if tag[1]:
@@ -180,6 +209,12 @@ def blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
                 if depth is not None:
                     del elements[depth:]
             else:
+                ended, around = ENDS_BEFORE.get(name, ((), ()))
+                for depth in range(len(elements) - 1, -1, -1) if ended else ():
+                    if elements[depth][0] in around:
+                        break
+                    if elements[depth][0] in ended:
+                        del elements[depth:]
                 article, marks = elements[-1][1:] if elements else (False, frozenset())
                 if name == "main":
                     mains.append(marks)
@@ -193,13 +228,17 @@ def blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     return [(*block, not marks <= layout) for *block, marks in found]
 
 
+_NOTHING = ("", 0, 0.0, False, False)
+
+
 def main_text(page: str, tree: tuple) -> str:
     """The article's blocks, joined by an empty line."""
     found = blocks(page)
     has_article = any(article and not aside for *_, article, aside in found)
     kept = []
     for i, (text, words, links, article, aside) in enumerate(found):
-        before, after = found[i - 1][1:3] if i else (0, 0.0), found[i + 1][1:3] if i + 1 < len(found) else (0, 0.0)
+        beside = found[i - 1] if i else _NOTHING, found[i + 1] if i + 1 < len(found) else _NOTHING
+        before, after = ((n, share) if own == article and not marked else (0, 0.0) for _, n, share, own, marked in beside)
         features = (2 if article else 0 if has_article else 1, aside, words, links, *before, *after)
         node = tree
         while not isinstance(node, bool):
