@@ -2,12 +2,16 @@
 
 How hard a value is to guess is the cost of its cheapest description: it is cut into common words, dates, repeated
 characters, keyboard walks and brute-force spans so that the product of the guesses for all parts is smallest, found
-as a shortest path over the value's prefixes. Placeholders and ordinary words are cheap, real passwords are not.
+as a shortest path over the value's prefixes. Placeholders and ordinary words are cheap, real passwords are not. Which
+words are common is counted in the documents themselves; references to a value stored elsewhere, and addresses, are no
+secrets however long.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from heapq import heappop, heappush
 from math import log10
 
@@ -35,19 +39,22 @@ none null true false required optional here insert replace value string default
 client access private public system service account office company computer internet google apple android windows linux database
 mysql oracle postgres redis local host prod production staging development config setting environment variable hidden redacted
 my the and for with this that not""".split()
-_RANKS = {word: rank for rank, word in enumerate(WORDS, 1)}
-_LONGEST_WORD = max(map(len, WORDS))
+RANKS = {word: rank for rank, word in enumerate(WORDS, 1)}
+LONGEST_WORD = 20
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _NEXT = {a + b for row in KEYBOARD_ROWS for line in (row, row[::-1]) for a, b in zip(line, line[1:], strict=False)}
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?(?:0?[1-9]|1[0-2])(?:[-/._]?(?:0?[1-9]|[12]\d|3[01]))?)?|(?:0?[1-9]|[12]\d|3[01])[-/._]?(?:0?[1-9]|1[0-2])[-/._]?(?:19|20)?\d\d")
 _LETTERS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[^\W\d_]+")
 _LEET = str.maketrans("4@301!$5", "aaeoiiss")
+#: Whole values that name a secret or its place instead of being one: variables, templates, notes in brackets, addresses.
+REFERENCE = re.compile(r"""\$?\{.*\}?|\$\(.*\)?|\$[A-Za-z_]\w*|%\w+%|\[[A-Za-z_ -]*\]?|[a-z][a-z0-9+.-]*://[^@]*|(?:os\.|process\.|ENV\b|env\.).*""", re.DOTALL)
+_ASCII_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 else 32 for c in range(256))
 #: log10 of the guesses for a word outside the list, and for any switch from one part to the next.
 UNLISTED_WORD, PART = 5.5, 0.3
 
 
-def guess_cost(value: str, enough: float = float("inf")) -> float:
-    """log10 of the guesses that the cheapest way to describe ``value`` takes.
+def guess_cost(value: str, enough: float = float("inf"), ranks: Mapping[str, int] = RANKS) -> float:
+    """log10 of the guesses that the cheapest way to describe ``value`` takes; ``ranks`` has the common words.
 
     Prefixes are visited from the cheapest on, so the search of a long value ends once the cost is ``enough`` for sure.
     """
@@ -75,9 +82,9 @@ def guess_cost(value: str, enough: float = float("inf")) -> float:
             reach(dates[i], log10(365 * 120) if dates[i] - i > 4 else log10(120))
         if i in letters:
             reach(letters[i], UNLISTED_WORD)
-        for end in range(i + 2, min(i + _LONGEST_WORD, len(value)) + 1):
+        for end in range(i + 2, min(i + LONGEST_WORD, len(value)) + 1):
             for text, extra in ((low, 0.0), (plain, 1.0)):
-                if rank := _RANKS.get(text[i:end]):
+                if rank := ranks.get(text[i:end]):
                     reach(end, log10(rank) + extra + 0.3 * (value[i:end] != low[i:end]))
         for joined in (lambda a, b: a == b, lambda a, b: a + b in _NEXT):
             end = i + 1
@@ -97,7 +104,25 @@ def _in_characters(text: bytes, offsets: set[int]) -> dict[int, int]:
     return places
 
 
-def find_secrets(text: bytes, least_cost: float = 8.0) -> list[tuple[str, int, int]]:
+def common_words(docs: DataFrame, text: str = "text", most: int = 20_000) -> dict[str, int]:
+    """Ranks of words: those of ``WORDS`` first, then at most ``most`` others of 3 to 20 letters (a-z) that the texts have most often.
+
+    Tasks count their own words first, so that frequent ones are not shuffled one by one.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter[bytes] = Counter()
+            for value in batch[0]:
+                found.update((value.as_py() or b"").translate(_ASCII_WORDS).split())
+            words = {word.decode(): n for word, n in found.items() if 3 <= len(word) <= LONGEST_WORD}
+            yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], names=["word", "n"])
+
+    counted = docs.select(F.col(text).cast("binary")).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    listed = counted.where("n > 2").orderBy(F.desc("n"), "word").limit(most).collect()
+    return RANKS | {r.word: rank for rank, r in enumerate((r for r in listed if r.word not in RANKS), len(RANKS) + 1)}
+
+
+def find_secrets(text: bytes, least_cost: float = 8.0, ranks: Mapping[str, int] = RANKS) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets, in characters, by start and then kind."""
     found, low = [], text.lower()
     if any(word in low for word in _CONTEXT):
@@ -107,7 +132,8 @@ def find_secrets(text: bytes, least_cost: float = 8.0) -> list[tuple[str, int, i
         while m := CREDENTIAL.search(text, at):
             value = m[1].rstrip(b".)]}!?")
             at = assigned.get(m.start(1), m.end())  # behind an assigned value, the rest may hold further credentials
-            if m.start(1) not in assigned and len(value) >= 6 and guess_cost(value.decode(errors="replace"), least_cost) >= least_cost:
+            plain = value.decode(errors="replace")
+            if m.start(1) not in assigned and len(value) >= 6 and not REFERENCE.fullmatch(plain) and guess_cost(plain, least_cost, ranks) >= least_cost:
                 found.append(("password", m.start(1), m.start(1) + len(value)))
     if b"AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
@@ -119,19 +145,22 @@ def find_secrets(text: bytes, least_cost: float = 8.0) -> list[tuple[str, int, i
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def scan(docs: DataFrame, text: str = "text", into: str = "secrets") -> DataFrame:
+def scan(docs: DataFrame, text: str = "text", into: str = "secrets", ranks: Mapping[str, int] = RANKS) -> DataFrame:
     """``docs`` with an array column ``into`` of ``kind``, ``start`` and ``end`` (exclusive), in characters.
 
+    ``ranks`` has the common words, by default a short list; ``common_words`` counts those of a corpus.
+
     Null and empty texts hold no secrets; whole texts are read; repeated rows each get their spans. No shuffle.
     """
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-    find = per_text(lambda: lambda raw: (find_secrets(raw),), {"spans": pa.list_(span)}, "spans array<struct<kind: string, start: int, end: int>>")
+    find = per_text(lambda: lambda raw: (find_secrets(raw, ranks=ranks),), {"spans": pa.list_(span)}, "spans array<struct<kind: string, start: int, end: int>>")
     return docs.withColumn(into, find(text)["spans"])
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of the secrets in every document."""
-    found = scan(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = scan(docs, ranks=common_words(docs))
     spans = F.col("secrets")
     counts = [count_of_kind(spans, kind).alias(f"n_{kind}") for kind in KINDS]
     base = F.filter(spans, lambda s: s["kind"] != "password")
