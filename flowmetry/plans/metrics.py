@@ -328,7 +328,7 @@ def alert_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def scrape_steps(spark: SparkSession, tables_dir: str, metric: str) -> DataFrame:
+def scrape_steps(spark: SparkSession, tables_dir: str, metric: str | list[str]) -> DataFrame:
     """Each series' scrape step in microseconds: the smallest gap between its samples in the stored history."""
     cleaned = S.clean(S.pick(_samples(spark, tables_dir), metric))
     previous = with_previous(cleaned, ["series_key"], "ts", ["ts"], S.CHUNK)
