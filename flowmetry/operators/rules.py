@@ -142,11 +142,13 @@ def rule_values(cleaned: DataFrame, rules: list[ExprRule]) -> DataFrame:
     plain = [r for r in rules if r.transform == "value"]
     periodic = [r for r in rules if r.transform in PERIODIC]
     parts = [_tagged(cleaned, plain, lambda r: F.col("value")).select(*columns)] if plain else []
-    for seconds in sorted({r.range_seconds for r in rules if r.transform in TRAILING}):
-        ranged = [r for r in rules if r.transform in TRAILING and r.range_seconds == seconds]
-        trailing = S.trailing(cleaned.where(F.col("metric").isin({r.metric for r in ranged})), seconds, keep=("labels",))
+    ranged = [r for r in rules if r.transform in TRAILING]
+    if ranged:
+        metrics = sorted({r.metric for r in ranged})
+        ranges = F.coalesce(*(F.when(F.col("metric") == m, F.lit(sorted({r.range_seconds for r in ranged if r.metric == m}))) for m in metrics))
+        trailing = S.trailing(cleaned.where(F.col("metric").isin(metrics)), ranges, keep=("labels",))
         trailing = trailing.withColumn("metric", F.substring_index("series_key", "{", 1))
-        parts.append(_tagged(trailing, ranged, lambda r: F.col(TRAILING[r.transform])).select(*columns))
+        parts.append(_tagged(trailing, ranged, lambda r: F.when(F.col("range_seconds") == r.range_seconds, F.col(TRAILING[r.transform]))).select(*columns))
     if periodic:
         parts.append(_periodic(cleaned, periodic))
     values = reduce(DataFrame.unionByName, parts).where("value is not null")

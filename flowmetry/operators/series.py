@@ -156,34 +156,48 @@ def counter_increase(cleaned: DataFrame, period_seconds: int) -> DataFrame:
                       (F.col("increase") / F.lit(float(period_seconds))).alias("rate"))
 
 
-def trailing(cleaned: DataFrame, range_seconds: int, keep: tuple[str, ...] = ()) -> DataFrame:
+def _finite(value: Column) -> Column:
+    return ~F.isnan(value) & (F.abs(value) < float("inf"))
+
+
+def trailing(cleaned: DataFrame, range_seconds: int | Column, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per sample, over the series' samples in ``(t - r, t]``: increase, rate (counters) and mean.
 
-    Samples are cut into chunks of at least four ranges; the samples within one
-    range before a chunk's start are copied into it so every window is whole,
-    and each chunk keeps only its own rows.
+    ``range_seconds`` may be a column with an array of ranges; the result then has a row for each, named in
+    ``range_seconds``. Every sample enters a running sum at its time and leaves it a range later, so the work doesn't
+    depend on the range. What a counter gained since its previous sample leaves with that previous one. The sums start
+    anew each day: samples still within the range at midnight enter the next day's sums then, so no day waits for
+    another and rounding doesn't build up. A NaN or infinite value makes the results NaN while it is in the range.
     """
-    chunk_s = max(DAY_SECONDS, 4 * range_seconds)
-    chunk_s = ((chunk_s + DAY_SECONDS - 1) // DAY_SECONDS) * DAY_SECONDS
-    r_us = range_seconds * 1_000_000
-    base = with_contributions(cleaned).select(
-        "series_key", "metric", *keep, "ts", "value", "contribution",
-        time_chunk(F.col("ts"), chunk_s).alias("own"))
-    next_start = (F.col("own") + 1) * F.lit(chunk_s * 1_000_000)
-    in_halo = F.unix_micros("ts") > next_start - F.lit(r_us)
-    copies = base.withColumn("win_chunk", F.explode(
-        F.when(in_halo, F.array(F.col("own"), F.col("own") + 1)).otherwise(F.array(F.col("own")))))
-    w = (Window.partitionBy("series_key", "win_chunk").orderBy(F.unix_micros("ts"))
-         .rangeBetween(-(r_us - 1), 0))
-    win = copies.select(
-        "series_key", "metric", *keep, "ts", "own", "win_chunk",
-        F.avg("value").over(w).alias("avg"),
-        F.coalesce(F.sum("contribution").over(w), F.lit(0.0)).alias("__sum"),
-        F.coalesce(F.first("contribution").over(w), F.lit(0.0)).alias("__first"))
-    kept = win.where(F.col("own") == F.col("win_chunk"))
-    increase = F.when(is_counter(), F.col("__sum") - F.col("__first"))
-    return kept.select("series_key", *keep, "ts", increase.alias("increase"),
-                       (increase / F.lit(float(range_seconds))).alias("rate"), "avg")
+    day = F.lit(DAY_SECONDS * 1_000_000)
+    several = isinstance(range_seconds, Column)
+    ranges = range_seconds if several else F.array(F.lit(range_seconds))
+    base = with_contributions(cleaned).select("series_key", "metric", *keep, F.unix_micros("ts").alias("t"), F.unix_micros("prev_ts").alias("prev_t"),
+                                              "value", "contribution", F.explode(ranges.cast("array<bigint>")).alias("range_seconds"))
+    width = F.col("range_seconds") * 1_000_000
+    gained = F.coalesce("contribution", F.lit(0.0))
+    base = base.withColumns({"leaves": F.col("t") + width, "gain_leaves": F.coalesce(F.col("prev_t") + width, F.col("t")), "gained": gained})
+
+    def event(at: Column, sign: int, value: Column | bool, gain: Column | bool, own: bool = False) -> Column:
+        """A change of the running sums by this sample's value, its gain or both."""
+        def counts(of: str, when: Column | bool) -> list[Column]:
+            when, usable = F.lit(when) if isinstance(when, bool) else when, _finite(F.col(of))
+            return [F.when(when & usable, sign * F.col(of)).otherwise(0.0).alias(f"d_{of}"), F.when(when & ~usable, sign).otherwise(0).alias(f"odd_{of}")]
+        return F.struct(F.floor(at / day).alias("day"), at.alias("at"), F.when(F.lit(value), sign).otherwise(0).alias("n"), *counts("value", value), *counts("gained", gain), F.lit(own).alias("own"))
+
+    first, last = F.floor(F.col("t") / day), F.floor(F.col("leaves") / day)
+    midnights = F.when(last > first, F.transform(F.sequence(first + 1, last), lambda d: event(d * day, 1, True, F.col("gain_leaves") >= d * day))).otherwise(F.array())
+    lasts = (F.col("gain_leaves") > F.col("t")) & (F.col("gained") != 0)
+    events = F.concat(F.array(event(F.col("t"), 1, True, F.col("gain_leaves") > F.col("t"), own=True), event(F.col("leaves"), -1, True, False)), midnights,
+                      F.when(lasts, F.array(event(F.col("gain_leaves"), -1, False, True))).otherwise(F.array()))
+    changes = base.select("series_key", "range_seconds", *(F.col(c) for c in ("metric", *keep)), F.inline(events))
+    upto = Window.partitionBy("series_key", "range_seconds", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {c: F.sum(c).over(upto) for c in ("n", "d_value", "odd_value", "d_gained", "odd_gained")}
+    now = changes.select("series_key", "range_seconds", "metric", *keep, "at", "own", *(total.alias(c) for c, total in sums.items())).where("own")
+    increase = F.when(is_counter(), F.when(F.col("odd_gained") > 0, float("nan")).otherwise(F.col("d_gained")))
+    mean = F.when(F.col("odd_value") > 0, float("nan")).otherwise(F.col("d_value") / F.col("n"))
+    return now.select("series_key", *keep, F.timestamp_micros("at").alias("ts"), increase.alias("increase"), (increase / F.col("range_seconds")).alias("rate"), mean.alias("avg"),
+                      *(["range_seconds"] if several else []))
 
 
 def top_series(cleaned: DataFrame, k: int) -> DataFrame:
