@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 
 
 def diff_tables(left: DataFrame, right: DataFrame, keys: list[str] | None = None,
@@ -30,10 +30,9 @@ def diff_tables(left: DataFrame, right: DataFrame, keys: list[str] | None = None
     checks = []
     for c in values:
         a, b = F.col(f"l.{c}"), F.col(f"r.{c}")
-        if isinstance(types[c], NUMERIC):
-            same = (a.isNull() & b.isNull()) | (F.abs(a.cast("double") - b.cast("double")) <= tolerance)
-        else:
-            same = a.eqNullSafe(b)
+        same = a.eqNullSafe(b)
+        if isinstance(types[c], FRACTIONAL):
+            same = same | (F.abs(a.cast("double") - b.cast("double")) <= tolerance)
         checks.append(F.when(~F.coalesce(same, F.lit(False)), F.lit(c)))
     differing = F.filter(F.array(*checks), lambda x: x.isNotNull())
     side = F.when(F.col("l").isNull(), "right_only").when(F.col("r").isNull(), "left_only").otherwise("both")

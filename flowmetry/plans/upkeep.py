@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetry.operators import checks as CK
-from flowmetry.operators import run_stats
+from flowmetry.operators import keyed_tables, run_stats
 from flowmetry.operators import snapshots as SN
 from flowmetry.operators import tables as TB
 from flowmetry.session import scratch_dir
@@ -204,22 +204,19 @@ def describe_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "nullable boolean")
 
 
-def current_task_state(spark: SparkSession, tables_dir: str, root: str | None = None,
+def current_task_state(spark: SparkSession, tables_dir: str, root: str | None = None, parts: int = 64,
                        split_at: dt.datetime = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)) -> DataFrame:
-    """Merge task observations into a keyed current-state table in two batches, then replay the second."""
+    """A table with the current state of every task instance: written from the earlier observations, then brought up to date.
+
+    The table has ``parts`` parts by key; only those with newer observations are rewritten.
+    """
     obs = TB.observations(read_table(spark, tables_dir, "task_runs").dropDuplicates())
-    early = obs.where(F.col("recorded_at") < F.lit(split_at))
-    late = obs.where(~(F.col("recorded_at") < F.lit(split_at)))
-    base = root or scratch_dir(spark, "current_task_state")
-    schema = obs.schema
-    spark.createDataFrame([], schema).write.parquet(f"{base}/v0")
-    version = 0
-    for batch in (early, late, late):
-        current = spark.read.parquet(f"{base}/v{version}")
-        TB.merge_state(current, batch).write.mode("errorifexists").parquet(f"{base}/v{version + 1}")
-        version += 1
-    final = spark.read.parquet(f"{base}/v{version}")
-    return final.select(*TB.INSTANCE, *TB.STATE_FIELDS, F.size("tries").cast("long").alias("attempts"))
+    newer = F.col("recorded_at") >= F.lit(split_at)
+    path = f"{root or scratch_dir(spark, 'current_task_state')}/state"
+    part = keyed_tables.hashed(TB.INSTANCE, parts)
+    keyed_tables.write(TB.merge_state(obs.limit(0), obs.where(~newer)), path, part)
+    keyed_tables.merge(spark, path, obs.where(newer), part, TB.merge_state)
+    return keyed_tables.read(spark, path, obs.schema).select(*TB.INSTANCE, *TB.STATE_FIELDS, F.size("tries").cast("long").alias("attempts"))
 
 
 CURRENT_TASK_STATE_SQL = """
