@@ -3,10 +3,11 @@
 Each text is reduced to 64 bits, the majority vote of the hashes of its word shingles. Two fingerprints link when
 few bits differ, and linked documents form groups.
 
-Pairs are found among the distinct fingerprints. Shards overlap: the 64 bits are cut into two blocks more than bits
-may differ, so two linked fingerprints agree on at least two whole blocks, and every fingerprint belongs to the shard
-of each pair of its blocks. Inside a shard a vantage-point tree parts the fingerprints by their Hamming distance from
-a chosen one, and the triangle inequality rules out the branches that cannot hold a partner.
+Links are found among the distinct fingerprints. Shards overlap: of the 64 bits, one group more than bits may differ is
+set aside, so two linked fingerprints agree on at least one whole group, and every fingerprint belongs to the shard of
+each of its groups. The groups are as wide as it takes for a shard to hold some 10,000 fingerprints. Inside a shard a
+vantage-point tree parts the fingerprints by their Hamming distance from a chosen one, and the triangle inequality
+rules out the branches that cannot hold a partner.
 
 (Parting the shards themselves by distance from a vantage point does not work at scale: distances between unrelated
 fingerprints crowd around 32, so almost half of all fingerprints lie on each boundary and would have to be copied at
@@ -16,7 +17,7 @@ each level.)
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from flowmetry.sources.tables import read_table
 
 #: Fingerprints in a tree's leaf, which are compared with each other directly.
 LEAF = 128
+#: Distinct fingerprints that a shard should hold.
+SHARD = 10_000
 #: A shard with more distinct fingerprints is linked by shared neighbours instead of one task's tree.
 MAX_SHARD = 20_000
 
@@ -69,16 +72,29 @@ def within(points: np.ndarray, queries: np.ndarray, most: int) -> Iterator[tuple
     yield from within(points[distance > radius], queries[asked > radius - most], most)
 
 
-def _links(spark: SparkSession, fingerprints: DataFrame, most: int, max_shard: int) -> DataFrame:
-    """All pairs (a, b) of distinct fingerprints (column ``fp``) that differ in at most ``most`` bits."""
-    blocks = most + 2
-    cuts = [64 * i // blocks for i in range(blocks + 1)]
-    masks = [((1 << high) - 1) ^ ((1 << low) - 1) for low, high in zip(cuts, cuts[1:], strict=False)]
+def grouped(points: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links from fingerprints (sorted) to the smallest one that each reaches over steps of at most ``most`` bits."""
+    pairs = [np.stack(pair) for pair in within(points, points, most)]
+    a, b = np.searchsorted(points, np.concatenate(pairs, 1)) if pairs else np.zeros((2, 0), np.int64)
+    roots = np.arange(len(points))
+    while (roots[a] != roots[b]).any():
+        least = np.minimum(roots[a], roots[b])
+        np.minimum.at(roots, roots[a], least)
+        np.minimum.at(roots, roots[b], least)
+        roots = roots[roots]
+    linked = np.flatnonzero(roots != np.arange(len(points)))
+    return points[roots[linked]], points[linked]
+
+
+def _links(spark: SparkSession, fingerprints: DataFrame, most: int, max_shard: int, shard_size: int = SHARD) -> DataFrame:
+    """Links (a, b) between distinct fingerprints (column ``fp``) that connect all those within ``most`` bits of each other."""
+    width = min(64 // (most + 1), max(0, ceil(log2(max(1, fingerprints.count()) / shard_size))))
+    masks = [((1 << width) - 1) << (64 // (most + 1) * i) for i in range(most + 1 if width else 1)]
 
     def signed(bits: int) -> int:
         return bits - (1 << 64) if bits >> 63 else bits
 
-    keys = [F.struct(F.lit(i).alias("pair"), F.col("fp").bitwiseAND(F.lit(signed(a | b))).alias("bits")) for i, (a, b) in enumerate(combinations(masks, 2))]
+    keys = [F.struct(F.lit(i).alias("group"), F.col("fp").bitwiseAND(F.lit(signed(mask))).alias("bits")) for i, mask in enumerate(masks)]
     sharded = fingerprints.select("fp", F.explode(F.array(*keys)).alias("shard"))
     shared = written(spark, sharded.groupBy("shard").count().where("count > 1"), "shards")
     members = sharded.join(shared, "shard")
@@ -89,8 +105,8 @@ def _links(spark: SparkSession, fingerprints: DataFrame, most: int, max_shard: i
     def search(shards: pa.Array) -> pa.Array:
         found = []
         for shard in shards:
-            points = shard.values.to_numpy(zero_copy_only=False)
-            found.append([{"a": a, "b": b} for x, y in within(points, points, most) for a, b in zip(x.tolist(), y.tolist(), strict=True)])
+            a, b = grouped(np.sort(shard.values.to_numpy(zero_copy_only=False)), most)
+            found.append([{"a": x, "b": y} for x, y in zip(a.tolist(), b.tolist(), strict=True)])
         return pa.array(found, type=pairs)
 
     trees = members.where(F.col("count") <= max_shard).groupBy("shard").agg(F.collect_list("fp").alias("fps"))
