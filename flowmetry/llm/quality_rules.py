@@ -5,6 +5,9 @@ Each group's centre and covariance therefore come from the share of its texts th
 covariance determinant): starting from all texts, each step keeps the texts nearest to the last estimate and
 estimates again. Texts too far away by their Mahalanobis distance are rejected.
 
+A few texts say little about what is usual among them. So the estimate of a source is blended with that of its language,
+and that with the one of all texts, each by the number of its texts: the more there are, the more they count.
+
 A step is one aggregation over a narrow table of statistics: sums for each group and distance band. Only these sums,
 at most ``BANDS`` rows a group, meet in one place, so a group may hold any share of all texts.
 """
@@ -67,27 +70,50 @@ def _distance(centre: Column, inverse: Column) -> Column:
 
 
 def _estimator(share: float, spread: float) -> Callable[[Column], Column]:
-    """Centre and inverse covariance of a group's nearest texts, from the sums of its distance bands in order."""
-    kind = pa.struct([("centre", pa.list_(pa.float64())), ("inverse", pa.list_(pa.float64()))])
+    """Size, centre, covariance and its inverse of a group's nearest texts, from the sums of its distance bands in order."""
+    numbers = pa.list_(pa.float64())
+    kind = pa.struct([("n", pa.int64()), ("centre", numbers), ("covariance", numbers), ("inverse", numbers)])
 
-    def estimate(bands: list[dict]) -> dict[str, list[float]]:
+    def estimate(bands: list[dict]) -> dict:
         upto = np.cumsum([band["n"] for band in bands])
         nearest = bands[: int(np.searchsorted(upto, share * upto[-1])) + 1]
         n = sum(band["n"] for band in nearest)
         centre = np.sum([band["s"] for band in nearest], axis=0) / n
         square = np.sum([band["q"] for band in nearest], axis=0).reshape(FEATURES, FEATURES) / n
         covariance = square - np.outer(centre, centre) + np.eye(FEATURES) * spread**2
-        return {"centre": centre.tolist(), "inverse": np.linalg.inv(covariance).ravel().tolist()}
+        return {"n": upto[-1], "centre": centre, "covariance": covariance.ravel(), "inverse": np.linalg.inv(covariance).ravel()}
 
-    @F.arrow_udf(returnType="centre array<double>, inverse array<double>")
+    @F.arrow_udf(returnType="n bigint, centre array<double>, covariance array<double>, inverse array<double>")
     def of_groups(groups: pa.Array) -> pa.Array:
         return pa.array([estimate(bands.as_py()) for bands in groups], type=kind)
 
     return of_groups
 
 
+def blend(groups: list[dict], weight: float) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and covariance from estimates of ever narrower groups; a wider one counts like ``weight`` texts of the next."""
+    centre, covariance = np.zeros(FEATURES), np.zeros((FEATURES, FEATURES))
+    for i, group in enumerate(groups):
+        own = group["n"] / (group["n"] + weight) if i else 1.0
+        apart = np.array(group["centre"]) - centre if i else np.zeros(FEATURES)
+        covariance = own * np.reshape(group["covariance"], (FEATURES, FEATURES)) + (1 - own) * covariance + own * (1 - own) * np.outer(apart, apart)
+        centre = centre + own * apart if i else np.array(group["centre"])
+    return centre, covariance
+
+
+def _blended(weight: float) -> Callable[[Column], Column]:
+    kind = pa.struct([("centre", pa.list_(pa.float64())), ("inverse", pa.list_(pa.float64()))])
+
+    @F.arrow_udf(returnType="centre array<double>, inverse array<double>")
+    def of_groups(rows: pa.Array) -> pa.Array:
+        found = [blend(groups.as_py(), weight) for groups in rows]
+        return pa.array([{"centre": centre, "inverse": np.linalg.inv(covariance).ravel()} for centre, covariance in found], type=kind)
+
+    return of_groups
+
+
 def group_estimates(spark: SparkSession, vectors: DataFrame, share: float = 0.75, steps: int = 6, spread: float = 0.02) -> DataFrame:
-    """``grp``, ``centre`` and ``inverse`` covariance of the nearest ``share`` of each group's vectors (``grp``, ``x``).
+    """``grp``, size ``n``, ``centre``, ``covariance`` and its ``inverse`` of the nearest ``share`` of each group's vectors (``grp``, ``x``).
 
     ``spread`` is the least standard deviation of a feature: where all texts of a group agree, tiny differences are
     no outliers.
@@ -97,7 +123,7 @@ def group_estimates(spark: SparkSession, vectors: DataFrame, share: float = 0.75
     band = F.lit(0)
     model = None
     for step in range(steps):
-        placed = vectors if model is None else vectors.join(model, "grp")
+        placed = vectors if model is None else vectors.join(model.select("grp", "centre", "inverse"), "grp")
         if model is not None:
             band = F.floor(F.log2(_distance(F.col("centre"), F.col("inverse")) + 2.0**-10) * BANDS_A_DOUBLING).cast("int")
             band = F.least(band, F.lit(BANDS - 10 * BANDS_A_DOUBLING))
@@ -108,13 +134,12 @@ def group_estimates(spark: SparkSession, vectors: DataFrame, share: float = 0.75
     return model
 
 
-def judged(spark: SparkSession, docs: DataFrame, furthest: float = 12.0, least_group: int = 200) -> DataFrame:
+def judged(spark: SparkSession, docs: DataFrame, furthest: float = 12.0, weight: float = 200.0) -> DataFrame:
     """For each row its id, row key, statistics, ``base_failed`` and ``kept``.
 
     A text fails the fixed limits with under 20 words or over 30 % of its words in repeated windows. Of the others,
-    those further than ``furthest`` standard deviations from their group's centre are rejected. The group is the
-    narrowest of ``least_group`` texts or more: the text's language and source, the language's small sources, the
-    language, all rare languages, all texts. Null texts have no words, null languages and sources are groups like
+    those further than ``furthest`` standard deviations from what is usual in their language and source are rejected.
+    There the language counts like ``weight`` texts of the source, and all texts like as many of the language. Null texts have no words, null languages and sources are groups like
     others, repeated rows are judged alike.
     """
     measure = per_text(lambda: text_statistics, _COUNTS, ", ".join(f"{name} bigint" for name in _COUNTS))
@@ -123,17 +148,12 @@ def judged(spark: SparkSession, docs: DataFrame, furthest: float = 12.0, least_g
     failed = (F.col("stats.n_words") < 20) | (100 * F.col("stats.n_repeat_words") > 30 * F.col("stats.n_words"))
     stats = written(spark, stats.select("doc_id", ROW_KEY, "lang", "source", "stats.*", failed.alias("base_failed"), _features(F.col("stats")).alias("x")), "statistics")
     passed = stats.where("not base_failed")
-    by_source = written(spark, passed.groupBy("lang", "source").agg(F.count("*").alias("n")), "groups")
-    by_lang = by_source.groupBy("lang").agg(F.sum("n").alias("n_lang"))
-    wider = [F.concat_ws("\0", F.lit("source"), "lang", "source"), F.when(F.col("n") < least_group, F.concat_ws("\0", F.lit("small sources"), "lang")),
-             F.concat_ws("\0", F.lit("language"), "lang"), F.when(F.col("n_lang") < least_group, F.lit("rare languages")), F.lit("all")]
-    options = by_source.join(by_lang, "lang").select("lang", "source", "n", F.posexplode(F.array_compact(F.array(*wider))).alias("width", "grp"))
-    large = options.groupBy("grp").agg(F.sum("n").alias("size")).where((F.col("size") >= least_group) | (F.col("grp") == "all"))
-    options = written(spark, options.join(large, "grp").select("lang", "source", "width", "grp"), "groups")
-    groups = written(spark, options.groupBy("lang", "source").agg(F.min_by("grp", "width").alias("grp")), "groups")
-    members = written(spark, options.join(groups.select("grp").distinct(), "grp").select("lang", "source", "grp"), "groups")
+    sources = written(spark, passed.select("lang", "source").distinct(), "groups")
+    names = F.array(F.lit("all"), F.concat_ws("\0", F.lit("language"), "lang"), F.concat_ws("\0", F.lit("source"), "lang", "source"))
+    members = written(spark, sources.select("lang", "source", F.posexplode(names).alias("width", "grp")), "groups")
     model = group_estimates(spark, passed.join(members, ["lang", "source"]).select("grp", "x"))
-    estimates = groups.join(model, "grp").drop("grp")
+    widths = members.join(model, "grp").groupBy("lang", "source").agg(F.array_sort(F.collect_list(F.struct("width", "n", "centre", "covariance"))).alias("groups"))
+    estimates = widths.select("lang", "source", _blended(weight)("groups").alias("e")).select("lang", "source", "e.*")
     far = ~F.col("base_failed") & (_distance(F.col("centre"), F.col("inverse")) > furthest**2)
     return stats.join(written(spark, estimates, "estimates"), ["lang", "source"], "left").select(
         "doc_id", ROW_KEY, *_COUNTS, "base_failed", (~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).alias("kept"),
