@@ -13,13 +13,14 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from heapq import heappop, heappush
+from itertools import accumulate
 from math import log10
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmetry.llm.texts import count_of_kind, joined_spans, per_text
+from flowmetry.llm.texts import count_of_kind, joined_spans, per_text, written
 from flowmetry.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "password")
@@ -104,10 +105,11 @@ def _in_characters(text: bytes, offsets: set[int]) -> dict[int, int]:
     return places
 
 
-def common_words(docs: DataFrame, text: str = "text", most: int = 20_000) -> dict[str, int]:
+def common_words(spark: SparkSession, docs: DataFrame, text: str = "text", most: int = 20_000) -> dict[str, int]:
     """Ranks of words: those of ``WORDS`` first, then at most ``most`` others of 3 to 20 letters (a-z) that the texts have most often.
 
-    Tasks count their own words first, so that frequent ones are not shuffled one by one.
+    Tasks count their own words first, so that frequent ones are not shuffled one by one. Only words as frequent as it
+    takes to be among the first ``most`` reach the driver.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,7 +120,11 @@ def common_words(docs: DataFrame, text: str = "text", most: int = 20_000) -> dic
             yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], names=["word", "n"])
 
     counted = docs.select(F.col(text).cast("binary")).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    listed = counted.where("n > 2").orderBy(F.desc("n"), "word").limit(most).collect()
+    counted = written(spark, counted.where("n > 2").withColumn("band", F.floor(F.log2("n") * 32)), "words")
+    sizes = sorted(((r.band, r["count"]) for r in counted.groupBy("band").count().collect()), reverse=True)  # some 1,000 at most
+    allowed = [band for (band, _), upto in zip(sizes, accumulate(n for _, n in sizes), strict=True) if upto <= most]
+    listed = counted.where(F.col("band") >= min(allowed)).collect() if allowed else []
+    listed.sort(key=lambda r: (-r.n, r.word))
     return RANKS | {r.word: rank for rank, r in enumerate((r for r in listed if r.word not in RANKS), len(RANKS) + 1)}
 
 
@@ -160,7 +166,7 @@ def scan(docs: DataFrame, text: str = "text", into: str = "secrets", ranks: Mapp
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of the secrets in every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = scan(docs, ranks=common_words(docs))
+    found = scan(docs, ranks=common_words(spark, docs))
     spans = F.col("secrets")
     counts = [count_of_kind(spans, kind).alias(f"n_{kind}") for kind in KINDS]
     base = F.filter(spans, lambda s: s["kind"] != "password")
