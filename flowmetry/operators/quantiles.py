@@ -9,6 +9,9 @@ buffer, which fails for a hot group.  The exact value is found in two passes:
    ``[lo, hi]`` (a few multiples of ``n / accuracy`` rows) pin the two
    order statistics, which are interpolated linearly at ``q * (n - 1)``.
 
+All passes read one table of groups and values, written to the checkpoint folder first, so whatever prepared the input
+(a de-duplication, say) runs once.
+
 Groups whose bracket fails the exact rank check (possible only for tiny
 groups, where the sketch guarantee is loose) are recomputed with
 ``percentile``, which is cheap for them.
@@ -20,20 +23,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmetry.operators.joins import join_null_safe
+from flowmetry.session import ensure_checkpoint_dir
 
 DEFAULT_ACCURACY = 10_000
 
 
 def exact_percentile(df: DataFrame, group_cols: list[str], value_col: str, q: float,
                      out: str = "p", count_out: str = "n",
-                     accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                     accuracy: int = DEFAULT_ACCURACY, prepared: bool = False) -> DataFrame:
     """Per group: the exact ``q`` quantile of ``value_col`` (linear interpolation) and the count.
 
     Null and NaN values are ignored; groups with no values are absent.
-    Group columns may be null (a null group is its own group).
+    Group columns may be null (a null group is its own group).  ``prepared``
+    says that ``df`` is a stored table, which needs no other copy.
     """
     vals = (df.select(*group_cols, F.col(value_col).cast("double").alias("__v"))
               .where(F.col("__v").isNotNull() & ~F.isnan("__v")))
+    if not prepared:
+        ensure_checkpoint_dir(df.sparkSession)
+        vals = vals.checkpoint(eager=True)
     eps = 3.0 / accuracy
     q_lo, q_hi = max(q - eps, 0.0), min(q + eps, 1.0)
     stats = (vals.groupBy(*group_cols)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from flowmetry.operators.ordered import time_chunk, with_previous, with_running_max
 from flowmetry.operators.quantiles import exact_percentile
+from flowmetry.session import ensure_checkpoint_dir
 
 INSTANCE_KEYS = ["dag_id", "task_id", "run_id", "map_index"]
 
@@ -119,11 +120,13 @@ def duration_stats(task_runs: DataFrame) -> DataFrame:
     """Per task: n, mean, exact median, min, max and sample standard deviation (0 for one attempt)."""
     attempts = (task_runs.where(F.col("duration").isNotNull()).dropDuplicates()
                 .select("dag_id", "task_id", "duration"))
+    ensure_checkpoint_dir(task_runs.sparkSession)
+    attempts = attempts.checkpoint(eager=True)
     basic = (attempts.groupBy("dag_id", "task_id")
              .agg(F.count("*").alias("n"), F.avg("duration").alias("mean"),
                   F.min("duration").alias("min"), F.max("duration").alias("max"),
                   F.stddev_samp("duration").alias("sd")))
-    median = exact_percentile(attempts, ["dag_id", "task_id"], "duration", 0.5, out="median", count_out="__m")
+    median = exact_percentile(attempts, ["dag_id", "task_id"], "duration", 0.5, out="median", count_out="__m", prepared=True)
     return (basic.join(median.drop("__m"), ["dag_id", "task_id"], "left")
             .select("dag_id", "task_id", "n", "mean", "median", "min", "max",
                     F.when(F.col("n") == 1, F.lit(0.0)).otherwise(F.col("sd")).alias("stddev")))

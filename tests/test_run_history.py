@@ -55,3 +55,9 @@ def test_slowest_tasks_with_a_duration_that_is_no_number(spark):
     keys = [F.lit("x").alias(c) if c != "task_id" else F.col(c) for c in INSTANCE_KEYS]
     runs = spark.createDataFrame(rows, "task_id string, duration double").select(*keys, "duration", F.lit("success").alias("state"))
     assert [r.task_id for r in slowest_tasks(runs, 3).orderBy("rank").collect()] == ["t3", "t2", "t1"]
+
+
+@pytest.mark.parametrize("job", [rh.duration_stats, rh.task_duration_p95, rh.dag_run_duration_p95])
+def test_percentiles_read_their_table_once(spark, data_root, job):
+    """All passes of the result read stored values; none goes back to the table's files."""
+    assert job(spark, f"{data_root}/sf0.01").inputFiles() == []
