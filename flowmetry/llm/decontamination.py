@@ -154,7 +154,7 @@ def find_matches(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, win
             F.greatest(acc["upto"], m["e"]).alias("upto")), lambda acc: acc["n"])
     result = F.struct(F.col(passes[0])["n_words"].alias("n_words"), n_hit.cast("bigint").alias("n_hit"), joined["starts"].alias("starts"),
                       joined["ends"].alias("ends"), F.array_sort(F.array_compact(F.array_distinct(joined["items"]))).alias("items"))
-    return docs.select(*columns, result.alias(into))
+    return docs.select(*(c for c in columns if c != into), result.alias(into))
 
 
 def contaminated(matches: str = "matches", percent: int = 5) -> Column:

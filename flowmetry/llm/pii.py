@@ -144,7 +144,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "persona
         return keep
 
     scored = [F.coalesce(named(kind, convincing(x)), none) for kind, x in SCORED.items()]
-    return based.select(*columns, F.concat("always__", *scored).alias(into))
+    return based.select(*(c for c in columns if c != into), F.concat("always__", *scored).alias(into))
 
 
 def mask(text: Column, spans: Column) -> Column:
@@ -169,7 +169,10 @@ def mask(text: Column, spans: Column) -> Column:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with the personal data in ``text`` masked, and ``n_chars``, if there is one, counted anew for changed texts."""
+    """``docs`` with the personal data in ``text`` masked, and ``n_chars``, if there is one, counted anew for changed texts.
+
+    Null texts stay null, repeated rows are masked alike, and an empty table stays empty.
+    """
     found = find_personal_data(docs, into="spans__").withColumn("masked__", mask(F.col("text"), F.col("spans__")))
     changed = {"text": F.col("masked__"), "n_chars": F.when(F.size("spans__") > 0, F.length("masked__")).otherwise(F.col("n_chars")) if "n_chars" in docs.columns else None}
     return found.select(*(changed[c].cast(docs.schema[c].dataType).alias(c) if c in changed else F.col(c) for c in docs.columns))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from flowmetry.llm import decontamination, html_extraction, pii, quality_classifier, quality_rules, secret_scan, simhash_dedup, source_mixing, substring_dedup, token_counts
+from flowmetry.llm import decontamination, html_extraction, language_id, pii, quality_classifier, quality_rules, secret_scan, simhash_dedup, source_mixing, substring_dedup, token_counts
 
 from .samples import COLUMNS, odd_documents
 
@@ -22,6 +22,7 @@ SAME_ROWS = {
     "no model": lambda spark, docs: quality_classifier.score(spark, docs, None),
     "near copies": lambda spark, docs: simhash_dedup.near_duplicates(spark, docs),
     "rules": lambda spark, docs: quality_rules.judged(spark, docs),
+    "language": lambda spark, docs: language_id.identify(spark, docs, None),
 }
 
 
@@ -55,3 +56,11 @@ def test_mix_of_odd_documents(spark):
     assert set(mixed.columns) == set(docs.columns)
     assert mixed.where("doc_id = 8").count() == 1
     assert source_mixing.mix(spark, docs.limit(0), domain=F.lit("all")).count() == 0
+
+
+@pytest.mark.parametrize(("name", "find"), [
+    ("personal_data", lambda spark, docs: pii.find_personal_data(docs)), ("matches", lambda spark, docs: decontamination.find_matches(spark, docs, _benchmark(spark))),
+    ("secrets", lambda spark, docs: secret_scan.scan(docs)), ("language", lambda spark, docs: language_id.identify(spark, docs, None))])
+def test_result_replaces_a_column_of_its_name(spark, name, find):
+    found = find(spark, odd_documents(spark).withColumnRenamed("stats", name))
+    assert found.columns.count(name) == 1 and found.where(F.col(name).isNull()).count() == 0
