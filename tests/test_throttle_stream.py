@@ -50,3 +50,18 @@ def test_late_samples_and_a_restart_change_nothing(spark, tmp_path):
     assert sent == sorted(map(tuple, A.throttle(A.firing_samples(samples, A.NOTIFYING_RULES)).collect()))
     assert 0 < counts[0] < counts[1]  # some were sent before the second half arrived
     assert {policy for policy, *_ in sent} == {rule.name for rule in A.NOTIFYING_RULES}
+
+
+def test_a_sample_at_the_watermark_waits_in_all_series(spark, tmp_path):
+    """Two made-up series fire at the very time that the first batch's watermark reaches; the smaller key is named."""
+    at = [START, START + dt.timedelta(minutes=5)]
+    rows = [("task_queued_seconds", {"n": "b"}, t, 2000.0) for t in at] + [("task_queued_seconds", {"n": "a"}, t, 2000.0) for t in at]
+    first = [*rows, ("flush", {"n": "c"}, at[1] + dt.timedelta(hours=1), 0.0)]
+    second = [("flush", {"n": "c"}, START + dt.timedelta(days=2), 0.0)]
+    for i, part in enumerate((first, second)):
+        spark.createDataFrame(part, SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/source/{i}")
+    known = spark.createDataFrame([(f'task_queued_seconds{{n="{n}"}}', 300_000_000) for n in "ab"], "series_key string, step_us bigint")
+    stream = metric_streams.read_samples(spark, f"{tmp_path}/source", spark.createDataFrame(first, SCHEMA).schema)
+    throttle_stream.send_available(throttle_stream.notification_stream(stream, known, A.NOTIFYING_RULES), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    sent = spark.read.schema(throttle_stream.NOTIFICATION_SCHEMA).parquet(f"{tmp_path}/out").collect()
+    assert [(r.policy, r.series_key) for r in sent] == [("ExcessiveTaskQueueTime", 'task_queued_seconds{n="a"}')]
