@@ -11,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 import re
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,13 +35,16 @@ def _blank_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+CSV_NAME = r"(?i)\.csv(\.(gz|bz2|zst|snappy|lz4|deflate))?$"
+
+
 def is_csv(name: str) -> bool:
     """Whether a file name says CSV, in any case and compressed or not."""
-    return re.search(r"\.csv(\.(gz|bz2|zst|snappy|lz4|deflate))?$", name, re.IGNORECASE) is not None
+    return re.search(CSV_NAME, name) is not None
 
 
-def csv_files_by_header(spark: SparkSession, folder: str, deep: bool = False) -> dict[str, list[str]]:
-    """The CSV files directly in ``folder``, or also below it, grouped by their header line.
+def csv_files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The CSV files directly in ``folder``, grouped by their header line.
 
     Only the first line of each file is read here, many files at a time; the rows are read by the executors.
     """
@@ -49,7 +53,7 @@ def csv_files_by_header(spark: SparkSession, folder: str, deep: bool = False) ->
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(conf)
     codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
-    found, paths = fs.listFiles(root, deep), []
+    found, paths = fs.listFiles(root, False), []
     while found.hasNext():
         status = found.next()
         if is_csv(status.getPath().getName()) and status.getLen() > 0:
@@ -143,22 +147,57 @@ def _typed(rows: DataFrame, columns: str) -> DataFrame:
     return rows.select(source.alias("source_file"), *wanted)
 
 
+CSV_GLOB = "*.[cC][sS][vV]*"
+
+
+def _decoded(text: Column) -> Column:
+    """``%2F`` and the like as characters; a plus sign stays one."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _first_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and first line (``header``) of every CSV file in and below ``folder``, read by the executors."""
+    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", CSV_GLOB).text(folder)
+    starts = lines.where((F.col("_metadata.file_block_start") == 0) & F.col("_metadata.file_name").rlike(CSV_NAME))
+    numbered = starts.select(F.col("_metadata.file_path").alias("path"), F.trim("value").alias("header"), F.monotonically_increasing_id().alias("line"))
+    return numbered.groupBy("path").agg(F.min_by("header", "line").alias("header"))
+
+
 def load_csv_table(spark: SparkSession, folder: str, columns: str, table_path: str) -> DataFrame:
     """Replace a table with the rows of all CSV files in and below ``folder``, and return it.
 
     ``columns`` (DDL) names what to load. Files may have different headers: columns are matched by name, and those a
     file lacks are null. Fields that are a null token become null, all other text stays as it is. ``source_file`` is the
     file's path, or the value of a ``source_file=`` folder. Without any row the table is left alone and the load fails.
+
+    All files are read in one scan by position; each file's header then tells which column a position is.
     """
-    layouts = csv_files_by_header(spark, folder, deep=True).values()
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("basePath", folder)
-    frames = []
-    for paths in layouts:
-        rows = reader.csv(paths)
-        frames.append(_typed(rows.replace(dict.fromkeys(NULL_TOKENS)), columns))
-    if not frames:
-        raise W.EmptyInputError(f"no CSV files with rows in {folder}")
-    W.write_table(union_by_name(frames), table_path)
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    first_lines = _first_lines(spark, folder).persist()
+    try:
+        layouts = {r.header: reader.csv(unquote(r.path)).columns for r in first_lines.groupBy("header").agg(F.min("path").alias("path")).collect()}
+        if not layouts:
+            raise W.EmptyInputError(f"no CSV files with rows in {folder}")
+        positions = ", ".join(f"c{i} string" for i in range(max(map(len, layouts.values()))))
+        rows = reader.schema(positions).option("recursiveFileLookup", True).option("pathGlobFilter", CSV_GLOB).csv(folder)
+        rows = rows.where(F.col("_metadata.file_name").rlike(CSV_NAME)).select("*", F.col("_metadata.file_path").alias("path"))
+        if len(layouts) > 1:
+            rows = rows.join(first_lines, "path")
+        else:
+            rows = rows.withColumn("header", F.lit(next(iter(layouts))))
+
+        def value(name: str) -> Column:
+            found = [F.when(F.col("header") == header, F.col(f"c{names.index(name)}")) for header, names in layouts.items() if name in names]
+            text = F.coalesce(*found, F.lit(None).cast("string"))
+            return F.when(~text.isin(NULL_TOKENS), text)
+
+        in_folder = F.regexp_extract("path", "/source_file=([^/]*)/", 1)
+        source = F.when(in_folder == "", F.col("path")).when(in_folder != "__HIVE_DEFAULT_PARTITION__", _decoded(_decoded(in_folder)))
+        if any("source_file" in names for names in layouts.values()):
+            source = F.coalesce(F.when(in_folder == "", value("source_file")), source)
+        W.write_table(rows.select(source.alias("source_file"), *(value(f.name).cast(f.dataType).alias(f.name) for f in T.StructType.fromDDL(columns))), table_path)
+    finally:
+        first_lines.unpersist()
     return spark.read.parquet(table_path)
 
 

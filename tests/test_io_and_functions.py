@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from flowmetry.sources.files import load_csv_table
 from flowmetry.functions.register import register_functions
 from flowmetry.functions.text import severity_rank
 from flowmetry.operators.cleaning import apply_steps
@@ -98,3 +99,14 @@ def test_series_ratio_and_steps(spark):
     assert got == {"a": 90.0, "b": None}
     out = apply_steps(n, [lambda df: df.where("value > 0"), lambda df: df.withColumn("x", F.lit(1))])
     assert out.count() == 1 and "x" in out.columns
+
+
+def test_csv_table_reads_all_files_in_one_scan(spark, tmp_path):
+    """Made-up files whose columns differ in order and number, in folders of odd names."""
+    for name, text in (("x", "a,b\n1,x\n"), ("source_file=p%2Fq+r", "b,a\n\" y \",2\nNA,3\n"), ("z", "a\n4\n")):
+        (tmp_path / "in" / name).mkdir(parents=True)
+        (tmp_path / "in" / name / "part.CSV").write_text(text)
+    (tmp_path / "in" / "note.txt").write_text("a\n9\n")
+    loaded = load_csv_table(spark, f"{tmp_path}/in", "a int, b string", f"{tmp_path}/out")
+    assert sorted((r.a, r.b) for r in loaded.collect() if r.a != 3) == [(1, "x"), (2, " y "), (4, None)]
+    assert {r.source_file for r in loaded.where("a in (2, 3)").collect()} == {"p/q+r"} and loaded.where("a = 3 and b is null").count() == 1
