@@ -3,9 +3,9 @@
 The ledger ingest keeps its progress in the checkpoint (each landed file is
 read once) and writes every micro-batch idempotently, keyed on the batch id:
 the batch's lines are stored under ``_lines/day=<day>/batch=<id>`` (overwritten
-on a retry), and each landing day the batch touches is recomputed from all
-lines of that day (partition pruning reads only that day's folder) and
-replaces that day's partition.  Cleaning therefore always
+on a retry), and the landing days the batch touches are recomputed from all
+their lines (partition pruning reads only those days' folders) and replace
+their partitions, all days in one job.  Cleaning therefore always
 sees the whole day folder, as the daily ETL does, however the files were
 spread over batches, stops and restarts.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flowmetry.operators import cleaning as C
 from flowmetry.plans.etl import LEDGER_COLUMNS
-from flowmetry.sinks.writers import replace_day_partition
+from flowmetry.sinks.writers import replace_day_partitions
 
 DAY_FOLDER = r"^landing/ledger/(\d{4}/\d{2}/\d{2})/[^/]+$"
 
@@ -38,31 +38,25 @@ def ready_windows(listing_stream: DataFrame, min_arrivals: int = 5, prefix: str
                                                                   "arrivals")
 
 
-def clean_landed_day(lines: DataFrame, day: dt.date, now: dt.datetime) -> DataFrame:
-    """One landing day cleaned as the daily ETL does, keeping the first file name of repeated lines."""
-    cols = [c for c in lines.columns if c not in ("source_file", "batch", "day")]
+def clean_landed_days(lines: DataFrame, now: dt.datetime) -> DataFrame:
+    """Landing days (``day``) each cleaned as the daily ETL does, keeping the first file name of repeated lines."""
+    cols = [c for c in lines.columns if c not in ("source_file", "batch")]
     deduped = lines.groupBy(*cols).agg(F.min("source_file").alias("source_file"))
-    cleaned = C.derive_profit(C.coerce_types(C.fill_by_type(deduped, skip=["source_file"])))
-    return C.add_etl_audit(cleaned, day, now).select(*LEDGER_COLUMNS, "source_file")
+    cleaned = C.derive_profit(C.coerce_types(C.fill_by_type(deduped, skip=["source_file", "day"])))
+    return C.add_etl_audit(cleaned, F.col("day"), now).select("day", *LEDGER_COLUMNS, "source_file")
 
 
 def ingest_batch(output_dir: str, now: dt.datetime):
     def load(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         day = F.to_date(F.regexp_extract("source_file", DAY_FOLDER, 1), "yyyy/MM/dd")
-        lines = batch.where(F.col("source_file").rlike(DAY_FOLDER)).withColumn("day", day).persist()
-        try:
-            # The days of one micro-batch are bounded by the files it admits.
-            days = [r.day for r in lines.select("day").distinct().collect()]
-            for d in days:
-                (lines.where(F.col("day") == F.lit(d)).drop("day").write.mode("overwrite")
-                 .parquet(f"{output_dir}/_lines/day={d.isoformat()}/batch={batch_id}"))
-        finally:
-            lines.unpersist()
-        landed = spark.read.parquet(f"{output_dir}/_lines")
-        for d in days:
-            replace_day_partition(clean_landed_day(landed.where(F.col("day") == F.lit(d)), d, now),
-                                  f"{output_dir}/ledger", d)
+        lines = batch.where(F.col("source_file").rlike(DAY_FOLDER)).withColumns({"day": day, "batch": F.lit(batch_id)})
+        days = [r.day for r in lines.select("day").distinct().collect()]
+        if not days:
+            return
+        (lines.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch").parquet(f"{output_dir}/_lines"))
+        landed = batch.sparkSession.read.parquet(f"{output_dir}/_lines").where(F.col("day").isin(days))
+        replace_day_partitions(clean_landed_days(landed, now), f"{output_dir}/ledger")
     return load
 
 
