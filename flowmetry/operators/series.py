@@ -11,6 +11,8 @@ shuffling again, and no series is ever gathered whole into one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +68,20 @@ def pick(samples: DataFrame, metrics: list[str] | str | None = None,
     return out
 
 
+#: About as many samples go to one task, so that a longer history makes more tasks and no larger ones.
+TASK_SAMPLES = 500_000
+
+
+def tasks_for(samples: DataFrame) -> int:
+    return math.ceil(samples.count() / TASK_SAMPLES)
+
+
+def spread(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Rows dealt by ``keys`` to ``tasks`` tasks, or to as many as the session has for a shuffle if these are more."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys) if tasks > usual else rows.repartition(*keys)
+
+
 def clean(samples: DataFrame, chunk_seconds: int = DAY_SECONDS) -> DataFrame:
     """One sample per (series, ts): larger value wins; NaN gauge samples dropped.
 
@@ -73,10 +89,10 @@ def clean(samples: DataFrame, chunk_seconds: int = DAY_SECONDS) -> DataFrame:
     by (series_key, chunk).
     """
     usable = samples.where(is_counter() | ~F.isnan("value"))
-    keyed = (usable.select("metric", "labels", "ts", "value",
-                           series_key().alias("series_key"),
-                           time_chunk(F.col("ts"), chunk_seconds).alias(CHUNK))
-             .repartition("series_key", CHUNK))
+    keyed = spread(usable.select("metric", "labels", "ts", "value",
+                                 series_key().alias("series_key"),
+                                 time_chunk(F.col("ts"), chunk_seconds).alias(CHUNK)),
+                   tasks_for(samples), "series_key", CHUNK)
     return (keyed.groupBy("series_key", CHUNK, "ts")
             .agg(F.first("metric").alias("metric"), F.first("labels").alias("labels"),
                  F.max("value").alias("value"))
@@ -160,7 +176,7 @@ def _finite(value: Column) -> Column:
     return ~F.isnan(value) & (F.abs(value) < float("inf"))
 
 
-def trailing(cleaned: DataFrame, range_seconds: int | Column, keep: tuple[str, ...] = ()) -> DataFrame:
+def trailing(cleaned: DataFrame, range_seconds: int | Column, keep: tuple[str, ...] = (), tasks: int = 1) -> DataFrame:
     """Per sample, over the series' samples in ``(t - r, t]``: increase, rate (counters) and mean.
 
     ``range_seconds`` may be a column with an array of ranges; the result then has a row for each, named in
@@ -168,6 +184,7 @@ def trailing(cleaned: DataFrame, range_seconds: int | Column, keep: tuple[str, .
     depend on the range. What a counter gained since its previous sample leaves with that previous one. The sums start
     anew each day: samples still within the range at midnight enter the next day's sums then, so no day waits for
     another and rounding doesn't build up. A NaN or infinite value makes the results NaN while it is in the range.
+    ``tasks`` is the least number of tasks for the sums, for long histories.
     """
     day = F.lit(DAY_SECONDS * 1_000_000)
     several = isinstance(range_seconds, Column)
@@ -191,6 +208,7 @@ def trailing(cleaned: DataFrame, range_seconds: int | Column, keep: tuple[str, .
     events = F.concat(F.array(event(F.col("t"), 1, True, F.col("gain_leaves") > F.col("t"), own=True), event(F.col("leaves"), -1, True, False)), midnights,
                       F.when(lasts, F.array(event(F.col("gain_leaves"), -1, False, True))).otherwise(F.array()))
     changes = base.select("series_key", "range_seconds", *(F.col(c) for c in ("metric", *keep)), F.inline(events))
+    changes = spread(changes, tasks, "series_key", "range_seconds", "day")
     upto = Window.partitionBy("series_key", "range_seconds", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {c: F.sum(c).over(upto) for c in ("n", "d_value", "odd_value", "d_gained", "odd_gained")}
     now = changes.select("series_key", "range_seconds", "metric", *keep, "at", "own", *(total.alias(c) for c, total in sums.items())).where("own")

@@ -57,3 +57,11 @@ def test_several_ranges_share_one_scan(spark):
         alone = {(r.series_key, r.ts): (r.increase, r.avg) for r in S.trailing(cleaned, seconds).collect()}
         found = {(r.series_key, r.ts): (r.increase, r.avg) for r in together.where(F.col("range_seconds") == seconds).collect()}
         assert found.keys() == alone.keys() and all(same(x, y) for key in alone for x, y in zip(found[key], alone[key]))
+
+
+def test_longer_histories_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(S, "TASK_SAMPLES", 50)
+    samples = spark.createDataFrame(made_up_series(), SCHEMA)
+    tasks = S.tasks_for(samples)
+    assert tasks > 15 and S.clean(samples).rdd.getNumPartitions() == tasks
+    assert S.trailing(S.clean(samples), 420, tasks=3 * tasks).rdd.getNumPartitions() == 3 * tasks
