@@ -149,7 +149,9 @@ FROM q GROUP BY ALL
 
 def trailing_rate(spark: SparkSession, tables_dir: str, range_seconds: int = TRAILING_RANGE) -> DataFrame:
     """Per sample, trailing 5-minute increase and rate (counters) and mean (all series)."""
-    return S.trailing(S.clean(_samples(spark, tables_dir)), range_seconds)
+    samples = _samples(spark, tables_dir)
+    # Each sample enters and leaves the sums.
+    return S.trailing(S.clean(samples), range_seconds, tasks=3 * S.tasks_for(samples))
 
 
 TRAILING_RATE_SQL = f"""WITH {CLEAN_SAMPLES_SQL},
