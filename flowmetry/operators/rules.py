@@ -146,7 +146,8 @@ def rule_values(cleaned: DataFrame, rules: list[ExprRule]) -> DataFrame:
     if ranged:
         metrics = sorted({r.metric for r in ranged})
         ranges = F.coalesce(*(F.when(F.col("metric") == m, F.lit(sorted({r.range_seconds for r in ranged if r.metric == m}))) for m in metrics))
-        trailing = S.trailing(cleaned.where(F.col("metric").isin(metrics)), ranges, keep=("labels",))
+        watched = cleaned.where(F.col("metric").isin(metrics))
+        trailing = S.trailing(watched, ranges, keep=("labels",), tasks=6 * S.tasks_for(watched))
         trailing = trailing.withColumn("metric", F.substring_index("series_key", "{", 1))
         parts.append(_tagged(trailing, ranged, lambda r: F.when(F.col("range_seconds") == r.range_seconds, F.col(TRAILING[r.transform]))).select(*columns))
     if periodic:
@@ -167,9 +168,11 @@ SEP = "\u0001"
 
 def evaluate(samples: DataFrame, rules: list[ExprRule]) -> DataFrame:
     """Firing episodes of every rule: rule, severity, series_key, since, until."""
-    values = rule_values(A.clean_for(samples, rules), rules)
+    cleaned = A.clean_for(samples, rules)
+    values = rule_values(cleaned, rules)
     keyed = values.select("rule", F.concat("rule", F.lit(SEP), "series_key").alias("series_key"), F.lit("").alias("metric"),
                           F.lit(None).alias("labels"), "ts", "value", time_chunk(F.col("ts")).alias(S.CHUNK))
+    keyed = S.spread(keyed, 3 * S.tasks_for(cleaned), "series_key", S.CHUNK)
     threshold = _setting(rules, lambda r: r.threshold)
     breach = F.when(_setting(rules, lambda r: r.comparison) == ">", F.col("value") > threshold).otherwise(F.col("value") < threshold)
     hold = _setting(rules, lambda r: r.hold_seconds).cast("long") * 1_000_000
