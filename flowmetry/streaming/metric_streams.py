@@ -12,8 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -36,6 +39,58 @@ def deduped(stream: DataFrame) -> DataFrame:
             .agg(F.first("metric").alias("metric"), F.first("labels").alias("labels"), F.max("value").alias("value")))
 
 
+#: Samples of a series over so many seconds are kept as one row of state, and their windows come out together.
+CHUNK_SECONDS = 1800
+
+
+def _window_means(range_seconds: int, step_seconds: int, chunk_seconds: int):
+    """For lists of samples, one per series and chunk: mean and number of samples of each window that starts in the chunk."""
+    width, step, bins = range_seconds * 1_000_000, step_seconds * 1_000_000, chunk_seconds // step_seconds
+
+    @F.arrow_udf(returnType="array<struct<start_us: bigint, value: double, samples: bigint>>")
+    def means(samples: pa.Array, chunk_us: pa.Array) -> pa.Array:
+        flat, chunks = samples.flatten(), chunk_us.to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(samples)), samples.value_lengths().to_numpy(zero_copy_only=False))
+        at = pc.struct_field(flat, "t").to_numpy(zero_copy_only=False) - chunks[row]
+        values = pc.struct_field(flat, "value")
+        known, value = values.is_valid().to_numpy(zero_copy_only=False), values.fill_null(0.0).to_numpy(zero_copy_only=False)
+        order = np.lexsort((value, known, at, row))  # the last of equal times has the largest value, NaN included
+        row, at, known, value = row[order], at[order], known[order], value[order]
+        last = np.append((row[1:] != row[:-1]) | (at[1:] != at[:-1]), True)[: len(row)]
+        row, at, known, value = row[last], at[last], known[last], value[last]
+        size = len(samples) * bins
+        total, n_known, n = np.zeros(size), np.zeros(size, np.int64), np.zeros(size, np.int64)
+        for back in range(-(-range_seconds // step_seconds)):
+            start = at // step - back
+            inside = (start >= 0) & (start < bins) & (at < start * step + width)
+            place = row[inside] * bins + start[inside]
+            total += np.bincount(place, value[inside], size)
+            n_known += np.bincount(place, known[inside], size).astype(np.int64)
+            n += np.bincount(place, minlength=size)
+        used = np.flatnonzero(n)
+        mean = pa.array(total[used] / np.maximum(n_known[used], 1), mask=n_known[used] == 0)
+        windows = pa.StructArray.from_arrays([pa.array(chunks[used // bins] + used % bins * step), mean, pa.array(n[used])], ["start_us", "value", "samples"])
+        ends = np.searchsorted(used, np.arange(len(samples) + 1) * bins)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), windows)
+
+    return means
+
+
+def window_means(stream: DataFrame, range_seconds: int, step_seconds: int, **keep: Column) -> DataFrame:
+    """Per series and window of ``range_seconds``, one every ``step_seconds``: start, mean and number of samples.
+
+    Of a series' samples at one time the largest counts; NaN gauge samples are dropped. A row of state holds a chunk of a
+    series with all samples that its windows need, so that the state has far fewer rows than the stream. ``chunk`` carries
+    the event time for later steps, ``keep`` names columns that are the same throughout a series.
+    """
+    chunk = max(CHUNK_SECONDS // step_seconds, 1) * step_seconds
+    usable = stream.where(S.is_counter() | ~F.isnan("value")).withColumn("series_key", S.series_key())
+    chunks = (usable.groupBy("series_key", F.window("ts", f"{chunk - step_seconds + range_seconds} seconds", f"{chunk} seconds").alias("chunk"))
+              .agg(F.collect_list(F.struct(F.unix_micros("ts").alias("t"), "value")).alias("samples"), *(F.first(c).alias(name) for name, c in keep.items())))
+    means = _window_means(range_seconds, step_seconds, chunk)
+    return chunks.select("series_key", "chunk", *keep, F.inline(means("samples", F.unix_micros("chunk.start"))))
+
+
 def run_to_sink(df: DataFrame, output_dir: str, checkpoint_dir: str, mode: str = "append") -> None:
     """Process what is present and stop (availableNow), writing Parquet with exactly-once file commits."""
     q = (df.writeStream.outputMode(mode).format("parquet").option("path", output_dir)
@@ -45,12 +100,9 @@ def run_to_sink(df: DataFrame, output_dir: str, checkpoint_dir: str, mode: str =
 
 def align_reduce_stream(stream: DataFrame, metric: str, period_seconds: int, by: list[str]) -> DataFrame:
     """Mean per series and tumbling window, then the sum across series per window and group."""
-    picked = stream.where(F.col("metric") == metric)
-    aligned = (deduped(picked).groupBy("series_key", F.window("ts", f"{period_seconds} seconds"))
-               .agg(F.avg("value").alias("value"), F.first("labels").alias("labels")))
-    reduced = (aligned.groupBy("window", S.group_value(by).alias("group_value"))
-               .agg(F.sum("value").alias("value"), F.count("*").alias("series")))
-    return reduced.select(F.col("window.start").alias("bucket_start"), "group_value", "value", "series")
+    means = window_means(stream.where(F.col("metric") == metric), period_seconds, period_seconds, group_value=S.group_value(by))
+    reduced = means.groupBy("chunk", "start_us", "group_value").agg(F.sum("value").alias("value"), F.count("*").alias("series"))
+    return reduced.select(F.timestamp_micros("start_us").alias("bucket_start"), "group_value", "value", "series")
 
 
 def trailing_stream(stream: DataFrame, range_seconds: int = 300, step_seconds: int = 60) -> DataFrame:
