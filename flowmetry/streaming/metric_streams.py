@@ -32,13 +32,6 @@ def read_samples(spark: SparkSession, source_dir: str, schema, max_files_per_tri
             .withWatermark("ts", WATERMARK))
 
 
-def deduped(stream: DataFrame) -> DataFrame:
-    """One sample per (series, ts), larger value winning; NaN gauge samples dropped."""
-    usable = stream.where(S.is_counter() | ~F.isnan("value")).withColumn("series_key", S.series_key())
-    return (usable.groupBy("series_key", "ts")
-            .agg(F.first("metric").alias("metric"), F.first("labels").alias("labels"), F.max("value").alias("value")))
-
-
 #: Samples of a series over so many seconds are kept as one row of state, and their windows come out together.
 CHUNK_SECONDS = 1800
 
@@ -107,10 +100,8 @@ def align_reduce_stream(stream: DataFrame, metric: str, period_seconds: int, by:
 
 def trailing_stream(stream: DataFrame, range_seconds: int = 300, step_seconds: int = 60) -> DataFrame:
     """Per series and sliding window (range, step): window end, mean and sample count."""
-    windows = (deduped(stream).groupBy("series_key", F.window("ts", f"{range_seconds} seconds",
-                                                              f"{step_seconds} seconds"))
-               .agg(F.avg("value").alias("avg"), F.count("*").alias("samples")))
-    return windows.select("series_key", F.col("window.end").alias("window_end"), "avg", "samples")
+    windows = window_means(stream, range_seconds, step_seconds)
+    return windows.select("series_key", F.timestamp_micros(F.col("start_us") + range_seconds * 1_000_000).alias("window_end"), F.col("value").alias("avg"), "samples")
 
 
 TRANSITION_SCHEMA = "series_key string, severity string, ts timestamp, transition string"
