@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowmetry.operators import alerting as A
 from flowmetry.operators import series as S
-from flowmetry.operators.ordered import with_previous
+from flowmetry.operators.ordered import time_chunk
 from flowmetry.sources.tables import read_table
 
 # Defaults of the parameterised jobs.
@@ -332,9 +332,14 @@ def alert_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scrape_steps(spark: SparkSession, tables_dir: str, metric: str | list[str]) -> DataFrame:
     """Each series' scrape step in microseconds: the smallest gap between its samples in the stored history."""
-    cleaned = S.clean(S.pick(_samples(spark, tables_dir), metric))
-    previous = with_previous(cleaned, ["series_key"], "ts", ["ts"], S.CHUNK)
-    return A.series_steps(previous).select("series_key", "step_us").distinct()
+    samples = S.pick(_samples(spark, tables_dir), metric).where(S.is_counter() | ~F.isnan("value"))
+    times = S.spread(samples.select(S.series_key().alias("series_key"), time_chunk("ts").alias(S.CHUNK), F.unix_micros("ts").alias("t")),
+                     S.tasks_for(samples), "series_key", S.CHUNK)
+    before = F.lag("t").over(Window.partitionBy("series_key", S.CHUNK).orderBy("t"))
+    days = (times.withColumn("gap", F.nullif(F.col("t") - before, F.lit(0)))  # repeated samples have no gap
+            .groupBy("series_key", S.CHUNK).agg(F.min("gap").alias("gap"), F.min("t").alias("first"), F.max("t").alias("last")))
+    overnight = F.col("first") - F.lag("last").over(Window.partitionBy("series_key").orderBy(S.CHUNK))
+    return days.withColumn("gap", F.least("gap", overnight)).groupBy("series_key").agg(F.min("gap").alias("step_us"))
 
 
 def series_ratio(spark: SparkSession, tables_dir: str, period_seconds: int = 3600,
