@@ -28,6 +28,18 @@ def test_passage_inside_different_lines_goes_from_the_later_document(spark):
     assert [texts[1][s.start : s.end] for s in second.removed] == [PASSAGE + " "]
 
 
+def test_any_fifty_shared_words_are_found(spark):
+    """Passages of 51 words that begin and end inside long sentences, made up for this test."""
+    def plain(seed, words):
+        return " ".join(prose(seed, words).replace(".", "").lower().split())
+
+    passages = [plain(700 + i, 51) for i in range(40)]
+    texts = [f"{plain(800 + 100 * copy + i, 45)} {p} {plain(850 + 100 * copy + i, 45)}." for copy in range(2) for i, p in enumerate(passages)]
+    rows = shortened(spark, texts)
+    assert [bool(r.removed) for r in rows] == [False] * 40 + [True] * 40
+    assert all(texts[40 + i][s.start : s.end].strip() in p for i, p in enumerate(passages) for s in rows[40 + i].removed)
+
+
 def test_passage_without_sentences_goes_but_for_its_edges(spark):
     plain = prose(501, 120).replace(".", "").replace("\n", "").lower()
     texts = [f"{prose(i, 40).replace('.', '').lower()} {plain} {prose(i + 9, 40).replace('.', '').lower()}" for i in (1, 2)]
@@ -55,17 +67,21 @@ def test_passages_of_short_lines_and_of_unspaced_scripts(spark):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_equals_looking_up_units_in_turn(spark, data_root, folder):
     docs = {r.doc_id: r.text for r in read_table(spark, f"{data_root}/{folder}", "documents").select("doc_id", "text").collect()}
-    seen, expected = set(), {}
+    seen, seen_runs, expected = set(), set(), {}
     for doc_id in sorted(docs):
-        run, gone = [], set()
-        for start, end, words in [*substring_dedup.units(docs[doc_id] or ""), (None, None, None)]:
+        text = docs[doc_id] or ""
+        runs = substring_dedup.word_runs(text, 40)
+        shared = {i for code, start, end in runs if code in seen_runs for i in range(start, end)}
+        run, gone = [], set(shared)
+        for start, end, words in [*substring_dedup.units(text), (None, None, None)]:
             if words and tuple(words) in seen:
                 run.append((start, end, len(words)))
                 continue
-            if sum(n for *_, n in run) >= 35:
+            if run and (sum(n for *_, n in run) >= 40 or not shared.isdisjoint(range(run[0][0] - 1, run[-1][1] + 1))):
                 gone |= {i for start, end, _ in run for i in range(start, end)}
             run = []
             seen.add(tuple(words or ()))
+        seen_runs |= {code for code, *_ in runs}
         expected[doc_id] = gone
     found = {r.doc_id: r for r in substring_dedup.repeated_passages_removed(spark, f"{data_root}/{folder}").collect()}
     assert {i: {k for s in r.removed for k in range(s.start, s.end)} for i, r in found.items()} == expected
