@@ -29,7 +29,7 @@ HOUR, DAY, FIVE_MIN = 3600, 86_400, 300
 @dataclass(frozen=True)
 class Panel:
     name: str
-    build: Callable[[dict], DataFrame]   # gets {"cleaned", "task_runs", "dag_runs"}
+    build: Callable[[dict], DataFrame]   # gets {"aligned", "increases", "task_runs", "dag_runs"}
 
 
 def _shape(df: DataFrame, name: str, bucket, group, value) -> DataFrame:
@@ -38,24 +38,37 @@ def _shape(df: DataFrame, name: str, bucket, group, value) -> DataFrame:
                      group.cast("string").alias("group_value"), value.cast("double").alias("value"))
 
 
-def _series(t: dict, metric: str, equal: dict | None = None) -> DataFrame:
-    out = t["cleaned"].where(F.col("metric") == metric)
-    return out.where(S.match_labels(equal)) if equal else out
+#: What the panels read of the samples, by period and aligner; panels with the same period share one table.
+ALIGNED = {
+    (HOUR, "mean"): ["environment_healthy", "webserver_health", "database_health", "cpu_utilization", "memory_utilization",
+                     "disk_utilization", "dag_schedule_delay_seconds"],
+    (FIVE_MIN, "mean"): ["dag_processing_seconds", "cpu_utilization", "memory_utilization"],
+    (FIVE_MIN, "p95"): ["database_query_latency_seconds"],
+}
+INCREASES = {
+    HOUR: ["worker_pod_evictions_total", "task_failed_total", "task_success_total", "dag_failed_total"],
+    FIVE_MIN: ["webserver_requests_total", "scheduler_heartbeat_total"],
+}
+PANEL_METRICS = sorted({m for metrics in (*ALIGNED.values(), *INCREASES.values()) for m in metrics})
+
+
+def _labelled_increase(cleaned: DataFrame, period: int) -> DataFrame:
+    """Increase and rate of each counter, with its metric and labels."""
+    counters = S.pick(cleaned, INCREASES[period])
+    series = counters.select("series_key", "metric", "labels").dropDuplicates(["series_key"])
+    return S.counter_increase(counters, period).join(series, "series_key")
 
 
 def _gauge(metric: str, period: int, reducer: str, by: list[str], aligner: str = "mean"):
     def build(t):
-        cleaned = _series(t, metric)
-        red = S.reduce(S.align(cleaned, period, aligner), reducer, by)
+        red = S.reduce(S.pick(t["aligned"][period, aligner], metric), reducer, by)
         return _shape(red, metric, F.col("bucket_start"), F.col("group_value"), F.col("value"))
     return build
 
 
 def _counter(metric: str, period: int, by: list[str]):
     def build(t):
-        inc = S.counter_increase(_series(t, metric), period)
-        labelled = inc.join(_series(t, metric).select("series_key", "labels")
-                            .dropDuplicates(["series_key"]), "series_key")
+        labelled = S.pick(t["increases"][period], metric)
         red = labelled.groupBy("bucket_start", S.group_value(by).alias("g")).agg(F.sum("rate").alias("v"))
         return _shape(red, metric, F.col("bucket_start"), F.col("g"), F.col("v"))
     return build
@@ -130,8 +143,8 @@ def _most_failing(t):
 
 
 def _worker_count(t):
-    c = (_series(t, "cpu_utilization", {"component": "worker"})
-         .groupBy(S.bucket_start(F.col("ts"), HOUR).alias("b"))
+    c = (S.pick(t["aligned"][HOUR, "mean"], "cpu_utilization", {"component": "worker"})
+         .groupBy(F.col("bucket_start").alias("b"))
          .agg(F.countDistinct(S.label("instance")).alias("n")))
     return _shape(c, "", F.col("b"), F.lit(""), F.col("n"))
 
@@ -139,7 +152,7 @@ def _worker_count(t):
 def _by_metric(metrics: list[str], period: int, equal: dict | None = None):
     """The mean of several gauges side by side, each a group."""
     def build(t):
-        aligned = S.align(S.pick(t["cleaned"], metrics, equal), period, "mean")
+        aligned = S.pick(t["aligned"][period, "mean"], metrics, equal)
         means = aligned.groupBy("bucket_start", "metric").agg(F.avg("value").alias("v"))
         return _shape(means, "", F.col("bucket_start"), F.col("metric"), F.col("v"))
     return build
@@ -230,12 +243,6 @@ PANELS = [
 ]
 
 
-PANEL_METRICS = ["environment_healthy", "dag_processing_seconds", "scheduler_heartbeat_total", "cpu_utilization",
-                 "memory_utilization", "disk_utilization", "dag_schedule_delay_seconds", "webserver_health", "database_health",
-                 "database_query_latency_seconds", "webserver_requests_total",
-                 "worker_pod_evictions_total", "task_failed_total", "task_success_total", "dag_failed_total"]
-
-
 def _all_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "metric_samples").unionByName(read_table(spark, tables_dir, "health_samples"))
 
@@ -244,9 +251,12 @@ def dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every panel's table stacked into (panel, bucket_start, group_value, value)."""
     ensure_checkpoint_dir(spark)
     samples = _all_samples(spark, tables_dir)
-    # Every panel reads the cleaned samples and the task attempts; both are computed once and the
-    # lineage is cut there, so all panels cost one cleaning shuffle and one de-duplication.
-    t = {"cleaned": S.clean(S.pick(samples, PANEL_METRICS)).checkpoint(eager=True),
+    # The samples are cleaned once and then read once for each period, not for each panel: what the panels
+    # read is as small as their periods are long. The task attempts are de-duplicated once.
+    cleaned = S.clean(S.pick(samples, PANEL_METRICS)).checkpoint(eager=True)
+    t = {"aligned": {(period, aligner): S.align(S.pick(cleaned, metrics), period, aligner).checkpoint(eager=True)
+                     for (period, aligner), metrics in ALIGNED.items()},
+         "increases": {period: _labelled_increase(cleaned, period).checkpoint(eager=True) for period in INCREASES},
          "task_runs": read_table(spark, tables_dir, "task_runs").dropDuplicates().checkpoint(eager=True),
          "dag_runs": read_table(spark, tables_dir, "dag_runs")}
     out = None

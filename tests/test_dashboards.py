@@ -72,3 +72,14 @@ def test_dashboard_panels(spark, data_root):
             run_history.task_success_rate(spark, d).collect()}
     assert rate == pytest.approx(want)
     tables.unpersist()
+
+
+def test_samples_are_read_for_each_period_not_for_each_panel(spark, data_root, monkeypatch):
+    scans = []
+    for name in ("align", "counter_increase"):
+        def counted(cleaned, *args, whole=getattr(db.S, name)):
+            scans.append(args)
+            return whole(cleaned, *args)
+        monkeypatch.setattr(db.S, name, counted)
+    db.dashboard_tables(spark, f"{data_root}/sf0.01")
+    assert len(scans) == len(set(scans)) == 5
